@@ -1,0 +1,35 @@
+"""Broadcast joins behind a checked size bound.
+
+A side is shipped to every executor only after a bounded row count proves it
+has at most ``max_rows`` rows; otherwise it is returned unchanged and Spark
+plans a shuffle join (adaptive execution may still convert it at runtime).
+All sides are probed in one Spark job: each probe reads at most
+``max_rows + 1`` rows and no columns.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_counts_up_to(frames: dict[str, DataFrame], max_rows: int) -> dict[str, int]:
+    """Row count of each frame, capped at ``max_rows + 1``, in one job."""
+    if not frames:
+        return {}
+    probes = [
+        df.select(F.lit(1).alias("one")).limit(max_rows + 1).select(F.lit(name).alias("side"))
+        for name, df in frames.items()
+    ]
+    counted = reduce(DataFrame.unionAll, probes).groupBy("side").count().collect()
+    found = {r["side"]: r["count"] for r in counted}
+    return {name: found.get(name, 0) for name in frames}
+
+
+def broadcast_small(frames: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
+    """Frames of at most ``max_rows`` rows wrapped in a broadcast hint; larger
+    ones unchanged."""
+    counts = row_counts_up_to(frames, max_rows)
+    return {name: (F.broadcast(df) if counts[name] <= max_rows else df) for name, df in frames.items()}
