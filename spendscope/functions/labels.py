@@ -61,7 +61,7 @@ def money_label(amount: Column, currency: str) -> Column:
 
 def percent_text(ratio_col: Column) -> Column:
     """ratio * 100 with one decimal (half to even), no thousands separators."""
-    return F.format_number(ratio_col * F.lit(100.0), "0.0")
+    return F.call_function("format_number", ratio_col * F.lit(100.0), F.lit("0.0"))
 
 
 def percent_label(ratio_col: Column, suffix: str = "%") -> Column:

@@ -2,14 +2,12 @@
 
 Media keyword rules depend only on names, so they are evaluated once per
 ad-group and campaign row here rather than once per fact row; the fact only
-coalesces the precomputed labels. All six lookups pass through one size probe
-and are broadcast when they are provably small.
+coalesces the precomputed labels. Broadcasting is left to Spark's size-based
+planning unless the config asks for an explicit bounded row-count check.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +17,29 @@ from spendscope.operators.broadcast import broadcast_small
 from spendscope.sources.tables import SourceTables
 
 
-@dataclass(frozen=True)
 class Lookups:
-    partner_names: DataFrame  # partner_id, partner_name
-    advertiser_names: DataFrame  # advertiser_id, advertiser_name
-    campaign_labels: DataFrame  # campaign_id, campaign_name, campaign_name_media
-    ad_group_labels: DataFrame  # ad_group_id, ad_group_name, ad_group_media
-    marketplace_names: DataFrame  # marketplace_id, marketplace_name
-    device_names: DataFrame  # device_type_id, device_type_name
-    broadcast: frozenset[str]  # lookups that passed the size check
+    """Named dimension lookups, each built on first use:
+
+    partner_names (partner_id, partner_name), advertiser_names (advertiser_id,
+    advertiser_name), campaign_labels (campaign_id, campaign_name,
+    campaign_name_media), ad_group_labels (ad_group_id, ad_group_name,
+    ad_group_media), marketplace_names (marketplace_id, marketplace_name) and
+    device_names (device_type_id, device_type_name). ``broadcast`` names the
+    lookups that passed an explicit size check.
+    """
+
+    def __init__(self, builders: dict, broadcast: frozenset[str] = frozenset()):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+        self.broadcast = broadcast
+
+    def __getattr__(self, name: str) -> DataFrame:
+        builders = self.__dict__.get("_builders", {})
+        if name not in builders:
+            raise AttributeError(name)
+        if name not in self._built:
+            self._built[name] = builders[name]()
+        return self._built[name]
 
 
 def campaign_labels(campaigns: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -49,21 +61,25 @@ def ad_group_labels(ad_groups: DataFrame, cfg: ReportConfig) -> DataFrame:
 def prepare_lookups(
     tables: SourceTables, cfg: ReportConfig, only: tuple[str, ...] | None = None
 ) -> Lookups:
-    """Build the six lookups; ``only`` restricts which ones are size-probed
-    (the others are still defined but left to the optimizer)."""
-    frames = {
-        "partner_names": tables.partners.select("partner_id", "partner_name"),
-        "advertiser_names": tables.advertisers.select("advertiser_id", "advertiser_name"),
-        "campaign_labels": campaign_labels(tables.campaigns, cfg),
-        "ad_group_labels": ad_group_labels(tables.ad_groups, cfg),
-        "marketplace_names": tables.marketplaces.select("marketplace_id", "marketplace_name"),
-        "device_names": tables.device_types.select("device_type_id", "device_type_name"),
+    """Build the six lookups. With ``cfg.broadcast_max_rows`` set, the ones
+    named in ``only`` (all when None) are row-counted in one job and hinted
+    for broadcast when small enough."""
+    builders = {
+        "partner_names": lambda: tables.partners.select("partner_id", "partner_name"),
+        "advertiser_names": lambda: tables.advertisers.select("advertiser_id", "advertiser_name"),
+        "campaign_labels": lambda: campaign_labels(tables.campaigns, cfg),
+        "ad_group_labels": lambda: ad_group_labels(tables.ad_groups, cfg),
+        "marketplace_names": lambda: tables.marketplaces.select("marketplace_id", "marketplace_name"),
+        "device_names": lambda: tables.device_types.select("device_type_id", "device_type_name"),
     }
-    probe = {k: v for k, v in frames.items() if only is None or k in only}
+    if cfg.broadcast_max_rows is None:
+        return Lookups(builders)
+    probe = {k: b() for k, b in builders.items() if only is None or k in only}
     checked = broadcast_small(probe, cfg.broadcast_max_rows)
     small = frozenset(k for k in probe if checked[k] is not probe[k])
-    frames.update(checked)
-    return Lookups(**frames, broadcast=small)
+    for k, df in checked.items():
+        builders[k] = lambda df=df: df
+    return Lookups(builders, small)
 
 
 def with_media(df: DataFrame, lookups: Lookups, cfg: ReportConfig, keep_names: bool = False) -> DataFrame:

@@ -161,8 +161,7 @@ def enrich_hourly(hourly: DataFrame, lookups: Lookups) -> DataFrame:
     nor multiplied because dimension ids are unique."""
     campaign_names = lookups.campaign_labels.select("campaign_id", "campaign_name")
     ad_group_names = lookups.ad_group_labels.select("ad_group_id", "ad_group_name")
-    h = hourly.alias("h")
-    out = h
+    out = hourly
     for lookup, key in (
         (lookups.partner_names, "partner_id"),
         (lookups.advertiser_names, "advertiser_id"),
@@ -171,9 +170,10 @@ def enrich_hourly(hourly: DataFrame, lookups: Lookups) -> DataFrame:
         (lookups.marketplace_names, "marketplace_id"),
         (lookups.device_names, "device_type_id"),
     ):
-        out = out.join(lookup.alias(key), F.col(f"h.{key}") == F.col(f"{key}.{key}"), "left")
+        renamed = lookup.withColumnRenamed(key, f"lookup_{key}")
+        out = out.join(renamed, out[key] == renamed[f"lookup_{key}"], "left").drop(f"lookup_{key}")
     return out.select(
-        "h.*",
+        *hourly.columns,
         "partner_name",
         "advertiser_name",
         "campaign_name",
