@@ -51,23 +51,30 @@ def _sum_money(cond: Column, value: str) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0)).cast(schemas.MONEY)
 
 
-def period_spend(
+def period_spend_wide(
     rows: DataFrame,
     periods: list[Period],
     values: dict[str, str],
     group_cols: tuple[str, ...] = (),
     day_col: str = "local_date",
 ) -> DataFrame:
-    """One row per group and period with ``current_<suffix>`` and
-    ``previous_<suffix>`` for each ``suffix -> column`` in ``values``.
-    Sums skip NULLs and are 0 when no row falls in the range."""
+    """One aggregate holding, per period ``i`` and ``suffix -> column`` in
+    ``values``, the current-range sum ``c{i}_{suffix}`` and the prior-year sum
+    ``p{i}_{suffix}``. Sums skip NULLs and are 0 when no row is in range."""
     day = F.col(day_col)
     aggs = []
     for i, p in enumerate(periods):
         for suffix, col in values.items():
             aggs.append(_sum_money(_in(day, p.start, p.end), col).alias(f"c{i}_{suffix}"))
             aggs.append(_sum_money(_in(day, p.prev_start, p.prev_end), col).alias(f"p{i}_{suffix}"))
-    wide = rows.groupBy(*group_cols).agg(*aggs)
+    return rows.groupBy(*group_cols).agg(*aggs)
+
+
+def unpivot_periods(
+    wide: DataFrame, periods: list[Period], values: dict[str, str], group_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    """Turn ``period_spend_wide`` output into one row per group and period with
+    period, start_date, end_date, current_<suffix> and previous_<suffix>."""
     structs = []
     for i, p in enumerate(periods):
         fields = [
@@ -82,6 +89,20 @@ def period_spend(
     return wide.select(*group_cols, F.inline(F.array(*structs)))
 
 
+def period_spend(
+    rows: DataFrame,
+    periods: list[Period],
+    values: dict[str, str],
+    group_cols: tuple[str, ...] = (),
+    day_col: str = "local_date",
+) -> DataFrame:
+    """One row per group and period with ``current_<suffix>`` and
+    ``previous_<suffix>`` for each ``suffix -> column`` in ``values``, from a
+    single conditional aggregate."""
+    wide = period_spend_wide(rows, periods, values, group_cols, day_col)
+    return unpivot_periods(wide, periods, values, group_cols)
+
+
 def month_index(year: Column, month: Column) -> Column:
     return year * F.lit(12) + (month - F.lit(1))
 
