@@ -15,10 +15,37 @@ from spendscope.operators.fact import extract_hourly
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def _sql_parts(name: str, seen: dict[str, str], dirs: tuple[Path, ...]) -> str:
+    path = next((d / f"{name}.sql" for d in dirs if (d / f"{name}.sql").exists()), SQL_DIR / f"{name}.sql")
+    text = path.read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- with:"):
+        for dep in [d.strip() for d in first[len("-- with:") :].split(",") if d.strip()]:
+            if dep not in seen:
+                seen[dep] = _sql_parts(dep, seen, dirs)
+    return text
+
+
+def reference_sql(name: str, extra_dirs: tuple[Path, ...] = ()) -> str:
     """DuckDB SQL stating what the job ``name`` returns, kept beside its code
-    as an independent check (tables are addressed by their source names)."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    as an independent check (tables are addressed by their source names).
+
+    A file whose first line is ``-- with: a, b`` reads ``a.sql`` and ``b.sql``
+    as common table expressions named ``a`` and ``b``. Files are looked up in
+    ``extra_dirs`` first, then beside the jobs.
+    """
+    deps: dict[str, str] = {}
+    dirs = tuple(Path(d) for d in extra_dirs) + (SQL_DIR,)
+    body = _sql_parts(name, deps, dirs)
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{dep} AS (\n{text}\n)" for dep, text in deps.items())
+    lines = body.splitlines()
+    head = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    if rest.upper().startswith("WITH "):
+        return "\n".join(head) + f"\nWITH {ctes},\n{rest[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def scoped_rows(hourly: DataFrame, cfg: ReportConfig, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:

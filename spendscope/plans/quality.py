@@ -41,7 +41,8 @@ def hourly_outcome() -> Column:
     not_whole_hour, otherwise accepted."""
     ts = F.col("report_hour_utc")
     partner = F.col("partner_id")
-    whole_hour = ts == F.date_trunc("hour", ts).cast("timestamp_ntz")
+    # Rebuilt from its own calendar fields, so no session time zone is involved.
+    whole_hour = ts == F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     return (
         F.when(ts.isNull(), F.lit("missing_hour"))
         .when(partner.isNull() | (F.trim(partner) == F.lit("")), F.lit("missing_partner"))
