@@ -21,6 +21,7 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokeni
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG, ReportConfig
@@ -100,7 +101,7 @@ def campaign_delivery_clusters(
 # Media classifier for names the rules leave unlabelled
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_width(names: pd.Series) -> pd.Series:
     """NFKC-fold names so full-width letters read as their ASCII forms."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
