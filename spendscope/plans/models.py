@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,7 +117,10 @@ def name_pairs(spark: SparkSession, data_dir: str, cfg: ReportConfig) -> DataFra
         lookups.campaign_labels, "campaign_id", "left"
     )
     media = classify.media_label(F.col("ad_group_media"), F.col("campaign_name_media"), F.col("campaign_id"), cfg.media)
-    text = F.lower(fold_width(F.concat_ws(" | ", F.col("ad_group_name"), F.col("campaign_name"))))
+
+    def folded(c: str):
+        return F.concat(F.lit(" "), F.lower(fold_width(F.coalesce(F.col(c), F.lit("")))), F.lit(" "))
+
     return joined.select(
         "ad_group_id",
         "campaign_id",
@@ -125,22 +128,30 @@ def name_pairs(spark: SparkSession, data_dir: str, cfg: ReportConfig) -> DataFra
         "campaign_name",
         media.alias("media"),
         F.coalesce("ad_group_media", "campaign_name_media").alias("name_label"),
-        text.alias("text"),
+        folded("ad_group_name").alias("ad_group_text"),
+        folded("campaign_name").alias("campaign_text"),
     )
 
 
 def media_text_pipeline() -> Pipeline:
-    """Character 4-grams of the folded names, TF-IDF weighted, into a
-    multinomial logistic regression on the indexed label."""
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="chars", pattern="", minTokenLength=1, toLowercase=False),
-            NGram(n=4, inputCol="chars", outputCol="grams"),
-            HashingTF(inputCol="grams", outputCol="tf", numFeatures=1 << 16),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-            LogisticRegression(maxIter=100, regParam=0.001, family="multinomial"),
-        ]
-    )
+    """Character 3- and 4-grams of the folded ad-group and campaign names,
+    hashed separately (ad-group rules take precedence, so the two names keep
+    apart), into a multinomial logistic regression on the indexed label."""
+    stages = []
+    vectors = []
+    for name in ("ad_group", "campaign"):
+        stages.append(
+            RegexTokenizer(
+                inputCol=f"{name}_text", outputCol=f"{name}_chars", pattern="", minTokenLength=1, toLowercase=False
+            )
+        )
+        for n in (3, 4):
+            stages.append(NGram(n=n, inputCol=f"{name}_chars", outputCol=f"{name}_g{n}"))
+            stages.append(HashingTF(inputCol=f"{name}_g{n}", outputCol=f"{name}_tf{n}", numFeatures=1 << 14))
+            vectors.append(f"{name}_tf{n}")
+    stages.append(VectorAssembler(inputCols=vectors, outputCol="features"))
+    stages.append(LogisticRegression(maxIter=200, regParam=0.01, elasticNetParam=0.0, family="multinomial"))
+    return Pipeline(stages=stages)
 
 
 def media_classifier_for_unlabelled(
@@ -156,7 +167,9 @@ def media_classifier_for_unlabelled(
     Returns ad_group_id, campaign_id, ad_group_name, campaign_name,
     predicted_media, probability and holdout_accuracy.
     """
-    pairs = name_pairs(spark, data_dir, cfg).where(F.length("text") > 0)
+    pairs = name_pairs(spark, data_dir, cfg).where(
+        (F.length(F.trim("ad_group_text")) > 0) | (F.length(F.trim("campaign_text")) > 0)
+    )
     labelled = pairs.where(F.col("name_label").isNotNull())
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
     indexer = StringIndexer(inputCol="name_label", outputCol="label", handleInvalid="skip").fit(train)
