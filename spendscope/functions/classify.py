@@ -7,7 +7,7 @@ the first match wins, which is a ``when`` chain without ``otherwise``.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,3 +81,28 @@ def channel_label(media: Column, code: Column, rules: ChannelRules, promoted: Co
 def is_connected_tv(device_type_name: Column, rules: ChannelRules) -> Column:
     """Whole-name, case-insensitive equality; NULL never matches."""
     return F.lower(F.coalesce(device_type_name, F.lit(""))) == F.lit(rules.connected_tv_device)
+
+
+# Rule chains are long expression trees; jobs that rebuild the fact many times
+# in one process reuse the trees built for a column name and rule set.
+
+
+@lru_cache(maxsize=64)
+def media_by_ad_group_name_of(column: str, rules: MediaRules) -> Column:
+    return media_by_ad_group_name(F.col(column), rules)
+
+
+@lru_cache(maxsize=64)
+def media_by_campaign_name_of(column: str, rules: MediaRules) -> Column:
+    return media_by_campaign_name(F.col(column), rules)
+
+
+@lru_cache(maxsize=64)
+def media_label_of(ad_group_media: str, campaign_name_media: str, campaign_id: str, rules: MediaRules) -> Column:
+    return media_label(F.col(ad_group_media), F.col(campaign_name_media), F.col(campaign_id), rules)
+
+
+@lru_cache(maxsize=64)
+def channel_label_of(media: str, code: str, rules: ChannelRules, promoted: str | None = None) -> Column:
+    flag = None if promoted is None else F.coalesce(F.col(promoted), F.lit(False))
+    return channel_label(F.col(media), F.col(code), rules, flag)

@@ -46,7 +46,7 @@ def campaign_labels(campaigns: DataFrame, cfg: ReportConfig) -> DataFrame:
     return campaigns.select(
         "campaign_id",
         "campaign_name",
-        classify.media_by_campaign_name(F.col("campaign_name"), cfg.media).alias("campaign_name_media"),
+        classify.media_by_campaign_name_of("campaign_name", cfg.media).alias("campaign_name_media"),
     )
 
 
@@ -54,7 +54,7 @@ def ad_group_labels(ad_groups: DataFrame, cfg: ReportConfig) -> DataFrame:
     return ad_groups.select(
         "ad_group_id",
         "ad_group_name",
-        classify.media_by_ad_group_name(F.col("ad_group_name"), cfg.media).alias("ad_group_media"),
+        classify.media_by_ad_group_name_of("ad_group_name", cfg.media).alias("ad_group_media"),
     )
 
 
@@ -91,9 +91,7 @@ def with_media(df: DataFrame, lookups: Lookups, cfg: ReportConfig, keep_names: b
     joined = df.join(lookups.ad_group_labels, "ad_group_id", "left").join(
         lookups.campaign_labels, "campaign_id", "left"
     )
-    media = classify.media_label(
-        F.col("ad_group_media"), F.col("campaign_name_media"), F.col("campaign_id"), cfg.media
-    ).alias("media")
+    media = classify.media_label_of("ad_group_media", "campaign_name_media", "campaign_id", cfg.media).alias("media")
     drop = ["ad_group_media", "campaign_name_media"]
     if not keep_names:
         drop += ["ad_group_name", "campaign_name"]

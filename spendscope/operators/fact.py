@@ -121,8 +121,8 @@ def label_daily(daily: DataFrame, lookups: Lookups, cfg: ReportConfig, promote_c
         if "campaign_labels" in lookups.broadcast:
             ctv = F.broadcast(ctv)
         named = named.join(ctv, "campaign_id", "left")
-        promoted = F.coalesce(F.col("connected_tv_campaign"), F.lit(False))
-    channel = classify.channel_label(F.col("media"), F.col("channel_id"), cfg.channel, promoted)
+        promoted = "connected_tv_campaign"
+    channel = classify.channel_label_of("media", "channel_id", cfg.channel, promoted)
     return named.select(
         *dates.calendar_parts("local_date"),
         "local_date",
