@@ -20,6 +20,7 @@ fact must never be de-duplicated.
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def filter_local_days(hourly: DataFrame, start: dt.date, end: dt.date, zone: str
     return hourly.where(dates.local_days_predicate("report_hour_utc", start, end, zone))
 
 
+# Column trees are rebuilt on every call otherwise; jobs that build the fact
+# many times in one process (daily refreshes, chunked backfills) reuse them.
+
+
+@lru_cache(maxsize=256)
+def _extract_predicate(partners: tuple[str, ...], start: dt.date, end: dt.date, zone: str) -> Column:
+    return F.col("partner_id").isin(list(partners)) & dates.local_days_predicate("report_hour_utc", start, end, zone)
+
+
 def extract_hourly(
     hourly: DataFrame,
     cfg: ReportConfig,
@@ -58,12 +68,13 @@ def extract_hourly(
 ) -> DataFrame:
     """Hourly rows of the reported partners on local days ``start``..``end``,
     optionally only those loaded at or before ``loaded_by``."""
-    kept = filter_local_days(filter_partners(hourly, cfg.partners), start, end, cfg.local_zone)
+    kept = hourly.where(_extract_predicate(tuple(cfg.partners), start, end, cfg.local_zone))
     if loaded_by is not None:
         kept = kept.where(F.col("loaded_at") <= loaded_by)
     return kept
 
 
+@lru_cache(maxsize=1)
 def measure_sums() -> list[Column]:
     """Sums of the eleven measures; an all-NULL group sums to NULL."""
     out = []
@@ -79,23 +90,22 @@ def market_type_column(cfg: ReportConfig) -> Column:
     return cfg.market_type(F.col("marketplace_name"), F.col("deal_id")).cast("string")
 
 
+@lru_cache(maxsize=16)
+def _rollup_projection(cfg: ReportConfig) -> list[Column]:
+    return [
+        dates.local_date("report_hour_utc", cfg.local_zone).alias("local_date"),
+        *[F.col(c) for c in ("partner_id", "advertiser_id", "campaign_id", "ad_group_id", "channel_id", "device_type_name")],
+        market_type_column(cfg).alias("market_type"),
+        *[F.col(hourly_col) for _, hourly_col in schemas.FACT_MEASURES],
+    ]
+
+
 def daily_rollup(kept: DataFrame, lookups: Lookups, cfg: ReportConfig) -> DataFrame:
     """Kept hourly rows summed to the daily grain, before names are attached."""
     rows = kept.join(lookups.device_names, "device_type_id", "left")
     if cfg.market_type is not None:
         rows = rows.join(lookups.marketplace_names, "marketplace_id", "left")
-    rows = rows.select(
-        dates.local_date("report_hour_utc", cfg.local_zone).alias("local_date"),
-        "partner_id",
-        "advertiser_id",
-        "campaign_id",
-        "ad_group_id",
-        "channel_id",
-        "device_type_name",
-        market_type_column(cfg).alias("market_type"),
-        *[hourly_col for _, hourly_col in schemas.FACT_MEASURES],
-    )
-    return rows.groupBy(*FACT_KEYS).agg(*measure_sums())
+    return rows.select(*_rollup_projection(cfg)).groupBy(*FACT_KEYS).agg(*measure_sums())
 
 
 def connected_tv_campaigns(daily: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -122,10 +132,13 @@ def label_daily(daily: DataFrame, lookups: Lookups, cfg: ReportConfig, promote_c
             ctv = F.broadcast(ctv)
         named = named.join(ctv, "campaign_id", "left")
         promoted = "connected_tv_campaign"
-    channel = classify.channel_label_of("media", "channel_id", cfg.channel, promoted)
-    return named.select(
-        *dates.calendar_parts("local_date"),
-        "local_date",
+    return named.select(*_fact_projection(cfg.channel, promoted))
+
+
+@lru_cache(maxsize=16)
+def _fact_projection(channel_rules, promoted: str | None) -> list[Column]:
+    channel = classify.channel_label_of("media", "channel_id", channel_rules, promoted)
+    names = (
         "partner_id",
         "partner_name",
         "advertiser_id",
@@ -135,11 +148,16 @@ def label_daily(daily: DataFrame, lookups: Lookups, cfg: ReportConfig, promote_c
         "ad_group_id",
         "ad_group_name",
         "media",
-        channel.alias("channel"),
-        "device_type_name",
-        "market_type",
-        *[c for c, _ in schemas.FACT_MEASURES],
     )
+    return [
+        *dates.calendar_parts("local_date"),
+        F.col("local_date"),
+        *[F.col(c) for c in names],
+        channel.alias("channel"),
+        F.col("device_type_name"),
+        F.col("market_type"),
+        *[F.col(c) for c, _ in schemas.FACT_MEASURES],
+    ]
 
 
 def build_daily_fact(
