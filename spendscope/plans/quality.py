@@ -81,56 +81,104 @@ def validate_hourly_source(
     return outcome_counts(t.hourly.withColumn("outcome", hourly_outcome()))
 
 
+def repeated_rows(hourly: DataFrame) -> DataFrame:
+    """Rows stored more than once (all columns equal, NULL equal to NULL) with
+    their number of copies.
+
+    A 64-bit hash of every column is counted first, which shuffles eight
+    bytes per row instead of the row; only rows whose hash repeats are then
+    grouped on their full contents, so distinct rows sharing a hash still come
+    out apart and the result is exact.
+    """
+    row_hash = F.xxhash64(*HOURLY_COLUMNS)
+    repeated_hashes = (
+        hourly.select(row_hash.alias("row_hash")).groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
+    )
+    candidates = hourly.withColumn("row_hash", row_hash).join(repeated_hashes, "row_hash", "left_semi")
+    return candidates.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
 def hourly_duplicate_rows(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly rows stored more than once (all columns equal, NULL equal to
     NULL), with their number of copies."""
-    hourly = SourceTables(spark, data_dir).hourly
-    return hourly.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return repeated_rows(SourceTables(spark, data_dir).hourly)
+
+
+ROW_CHECKS = (
+    "null_campaign",
+    "null_ad_group",
+    "unknown_ad_group",
+    "unknown_device",
+    "unknown_channel",
+    "negative_cost",
+    "all_costs_null",
+    "null_impressions",
+    "extra_copy",
+    "late_1d",
+)
 
 
 def hourly_quality_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows and partner spend carrying each known defect of the hourly source;
-    every check is judged independently and all ten are reported."""
+    every check is judged independently and all ten are reported.
+
+    Row-level checks are summed per (ad group id, device type id) in one scan;
+    the two dimension lookups then meet only those grouped rows. Extra copies
+    come from ``repeated_rows``.
+    """
     t = SourceTables(spark, data_dir)
-    lookups = prepare_lookups(t, cfg, only=("ad_group_labels", "device_names"))
-    known_groups = lookups.ad_group_labels.select("ad_group_id", F.lit(True).alias("known_ad_group"))
-    known_devices = lookups.device_names.select("device_type_id", F.lit(True).alias("known_device"))
-    # Identical rows are grouped first; copies beyond the first are the extra ones.
-    grouped = t.hourly.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    rows = grouped.join(known_groups, "ad_group_id", "left").join(known_devices, "device_type_id", "left")
+    hourly = t.hourly
     costs_null = None
     for c in schemas.COST_COLUMNS:
         costs_null = F.col(c).isNull() if costs_null is None else costs_null & F.col(c).isNull()
-    checks = {
+    row_level = {
         "null_campaign": F.col("campaign_id").isNull(),
         "null_ad_group": F.col("ad_group_id").isNull(),
-        "unknown_ad_group": F.col("ad_group_id").isNotNull() & F.col("known_ad_group").isNull(),
-        "unknown_device": F.col("known_device").isNull(),
         "unknown_channel": F.col("channel_id").isNull() | ~F.col("channel_id").between(0, 7),
         "negative_cost": F.coalesce(F.col("partner_cost_usd") < 0, F.lit(False)),
         "all_costs_null": costs_null,
         "null_impressions": F.col("impression_count").isNull(),
         "late_1d": F.coalesce(F.col("loaded_at") > F.col("report_hour_utc") + F.expr("INTERVAL 24 HOURS"), F.lit(False)),
     }
-    aggs = []
-    for name, cond in checks.items():
-        aggs.append(F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint").alias(f"{name}_rows"))
-        aggs.append(
-            F.coalesce(F.sum(F.when(cond, F.col("partner_cost_usd") * F.col("copies"))), F.lit(0))
-            .cast(schemas.MONEY)
-            .alias(f"{name}_usd")
-        )
-    extra = F.col("copies") - 1
-    aggs.append(F.coalesce(F.sum(extra), F.lit(0)).cast("bigint").alias("extra_copy_rows"))
-    aggs.append(
-        F.coalesce(F.sum(F.col("partner_cost_usd") * extra), F.lit(0)).cast(schemas.MONEY).alias("extra_copy_usd")
+    aggs = [F.count(F.lit(1)).alias("all_rows"), F.sum("partner_cost_usd").alias("all_usd")]
+    for name, cond in row_level.items():
+        aggs.append(F.count(F.when(cond, 1)).alias(f"{name}_rows"))
+        aggs.append(F.sum(F.when(cond, F.col("partner_cost_usd"))).alias(f"{name}_usd"))
+    per_key = hourly.groupBy("ad_group_id", "device_type_id").agg(*aggs)
+    lookups = prepare_lookups(t, cfg, only=("ad_group_labels", "device_names"))
+    known_groups = lookups.ad_group_labels.select("ad_group_id", F.lit(True).alias("known_ad_group"))
+    known_devices = lookups.device_names.select("device_type_id", F.lit(True).alias("known_device"))
+    keyed = per_key.join(known_groups, "ad_group_id", "left").join(known_devices, "device_type_id", "left")
+    key_checks = {
+        "unknown_ad_group": F.col("ad_group_id").isNotNull() & F.col("known_ad_group").isNull(),
+        "unknown_device": F.col("known_device").isNull(),
+    }
+    totals = []
+    for name in row_level:
+        totals.append(F.sum(f"{name}_rows").alias(f"{name}_rows"))
+        totals.append(F.sum(f"{name}_usd").alias(f"{name}_usd"))
+    for name, cond in key_checks.items():
+        totals.append(F.sum(F.when(cond, F.col("all_rows"))).alias(f"{name}_rows"))
+        totals.append(F.sum(F.when(cond, F.col("all_usd"))).alias(f"{name}_usd"))
+    wide = keyed.agg(*totals)
+    extra = repeated_rows(hourly).agg(
+        F.sum(F.col("copies") - 1).alias("extra_copy_rows"),
+        F.sum(F.col("partner_cost_usd") * (F.col("copies") - 1)).alias("extra_copy_usd"),
     )
-    wide = rows.agg(*aggs)
-    names = list(checks) + ["extra_copy"]
-    cells = [
-        F.struct(F.lit(n).alias("check_name"), F.col(f"{n}_rows").alias("rows"), F.col(f"{n}_usd").alias("partner_cost_usd"))
-        for n in names
-    ]
+    # Both aggregates are single rows; read the duplicate totals as scalar subqueries.
+    extra_rows = extra.select("extra_copy_rows").scalar()
+    extra_usd = extra.select("extra_copy_usd").scalar()
+    cells = []
+    for name in ROW_CHECKS:
+        rows_col = extra_rows if name == "extra_copy" else F.col(f"{name}_rows")
+        usd_col = extra_usd if name == "extra_copy" else F.col(f"{name}_usd")
+        cells.append(
+            F.struct(
+                F.lit(name).alias("check_name"),
+                F.coalesce(rows_col, F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(usd_col, F.lit(0)).cast(schemas.MONEY).alias("partner_cost_usd"),
+            )
+        )
     return wide.select(F.inline(F.array(*cells)))
 
 
