@@ -7,11 +7,13 @@ load instead of being read by position or silently filled with NULLs.
 
 from __future__ import annotations
 
+import datetime as dt
 import warnings
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope import schemas
@@ -75,6 +77,92 @@ def scan_budget(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schemas.BUDGET)
 
 
+# Budget CSV headers as the reporting team writes them, mapped to column names.
+BUDGET_CSV_HEADERS = {
+    "Year": "year",
+    "Month": "month",
+    "PartnerCostInUSD": "partner_cost_usd",
+    "PartnerCostInAdvertiserCurrency": "partner_cost_local",
+}
+
+
+def read_budget_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly budget from a CSV file with a header, in either the declared
+    snake_case names or the reporting team's CamelCase names, in any column
+    order. Columns are matched by header name, never by position; a missing
+    file gives a typed empty budget and a warning."""
+    try:
+        header = spark.read.option("header", True).csv(path).columns
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        warnings.warn(f"budget source {path} not found; using an empty budget", stacklevel=2)
+        return spark.createDataFrame([], schemas.BUDGET)
+    renamed = {h: BUDGET_CSV_HEADERS.get(h, h) for h in header}
+    missing = set(schemas.BUDGET.fieldNames()) - set(renamed.values())
+    if missing:
+        raise SchemaMismatch(f"{path}: budget CSV lacks {sorted(missing)}")
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+    return raw.select(
+        *[F.col(f"`{h}`").alias(n) for h, n in renamed.items() if n in schemas.BUDGET.fieldNames()]
+    ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.BUDGET.fields])
+
+
+STAMP_FIELDS = T.StructType(
+    [
+        T.StructField("last_updated", T.StringType()),
+        T.StructField("updated_by", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("recent_qtd_start", T.StringType()),
+    ]
+)
+
+
+def read_refresh_stamp(spark: SparkSession, path: str) -> DataFrame:
+    """A refresh stamp stored as one pretty-printed JSON object (or JSON
+    lines); no rows when the file is missing."""
+    try:
+        return spark.read.schema(STAMP_FIELDS).option("multiLine", True).json(path)
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return spark.createDataFrame([], STAMP_FIELDS)
+
+
+def local_day_predicates(start: dt.date, end: dt.date, zone_offset_hours: int, days_per_slice: int = 1) -> list[str]:
+    """WHERE clauses splitting local days ``start``..``end`` into slices of
+    UTC hours, one per JDBC partition, so a warehouse extract is read by
+    many tasks in parallel. Bounds are literal UTC timestamps on the raw
+    column, which the database can serve from its index."""
+    out = []
+    day = start
+    while day <= end:
+        last = min(end, day + dt.timedelta(days=days_per_slice - 1))
+        lo = dt.datetime.combine(day, dt.time()) - dt.timedelta(hours=zone_offset_hours)
+        hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time()) - dt.timedelta(hours=zone_offset_hours)
+        out.append(f"report_hour_utc >= '{lo:%Y-%m-%d %H:%M:%S}' AND report_hour_utc < '{hi:%Y-%m-%d %H:%M:%S}'")
+        day = last + dt.timedelta(days=1)
+    return out
+
+
+def read_hourly_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    start: dt.date,
+    end: dt.date,
+    zone_offset_hours: int = 9,
+    days_per_slice: int = 1,
+) -> DataFrame:
+    """Hourly delivery read from a warehouse over JDBC, one task per slice of
+    local days, checked against the declared schema."""
+    df = spark.read.jdbc(
+        url, table, predicates=local_day_predicates(start, end, zone_offset_hours, days_per_slice), properties=properties
+    )
+    return check_schema(df, schemas.HOURLY, table)
+
+
 class SourceTables:
     """The hourly delivery table and its dimensions under one base folder.
 

@@ -100,3 +100,42 @@ def test_reporting_table_tiers(spark):
     store.replace_recent(fact_rows(spark, day_range(dt.date(2024, 1, 8), dt.date(2024, 1, 12))))
     assert store.reporting_table().count() == 11 + 6
     assert store.reporting_table(cutover=dt.date(2024, 1, 8)).count() == 8 + 6
+
+
+def test_budget_csv_by_header_name(spark):
+    from spendscope.sources.tables import read_budget_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = f"{folder}/budget.csv"
+    # Columns in another order and with CamelCase headers; matched by name.
+    with open(path, "w") as fh:
+        fh.write("Month,Year,PartnerCostInAdvertiserCurrency,PartnerCostInUSD\n2,2024,10000,100\n2,2024,4000,25\n")
+    rows = read_budget_csv(spark, path).collect()
+    assert [(r.year, r.month, r.partner_cost_usd, r.partner_cost_local) for r in rows] == [
+        (2024, 2, 100, 10000),
+        (2024, 2, 25, 4000),
+    ]
+    with pytest.warns(UserWarning):
+        assert read_budget_csv(spark, f"{folder}/missing.csv").count() == 0
+
+
+def test_pretty_printed_stamp(spark):
+    from spendscope.sources.tables import read_refresh_stamp
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/stamp.json", "w") as fh:
+        fh.write('{\n  "last_updated": "2025-06-30 04:17:32",\n  "updated_by": "scheduler",\n'
+                 '  "mode": "auto",\n  "recent_qtd_start": "2025-04-01"\n}\n')
+    row = read_refresh_stamp(spark, f"{folder}/stamp.json").collect()[0]
+    assert row.last_updated == "2025-06-30 04:17:32" and row.recent_qtd_start == "2025-04-01"
+    assert read_refresh_stamp(spark, f"{folder}/none.json").count() == 0
+
+
+def test_jdbc_slices_cover_local_days():
+    from spendscope.sources.tables import local_day_predicates
+
+    preds = local_day_predicates(dt.date(2025, 1, 1), dt.date(2025, 1, 3), 9, days_per_slice=2)
+    assert preds == [
+        "report_hour_utc >= '2024-12-31 15:00:00' AND report_hour_utc < '2025-01-02 15:00:00'",
+        "report_hour_utc >= '2025-01-02 15:00:00' AND report_hour_utc < '2025-01-03 15:00:00'",
+    ]
