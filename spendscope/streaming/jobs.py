@@ -58,9 +58,22 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop (restartable).
+
+    Stateful queries fix their number of state partitions when their
+    checkpoint is created; it is taken from ``state_partitions`` or else the
+    cluster's default parallelism, rather than the session's shuffle
+    partition count, which is tuned for batch jobs. A restart reuses the
+    number stored in the checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -158,7 +171,7 @@ def stream_daily_groups(
     kept = fact_ops.extract_hourly(hourly, cfg, cfg.history_start, cfg.history_end)
     groups = fact_ops.daily_rollup(kept, lookups, cfg)
     writer = groups.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(writer, checkpoint, hourly.sparkSession)
 
 
 def daily_fact_from_groups(table: KeyedTable, lookups: Lookups, cfg: ReportConfig) -> DataFrame:
@@ -222,7 +235,7 @@ def stream_upsert_store(
     writer = hourly.writeStream.foreachBatch(
         lambda df, batch_id: upsert_touched_days(df, batch_id, lookups, cfg, store, seen_path)
     )
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(writer, checkpoint, hourly.sparkSession)
 
 
 # Period KPIs kept current ---------------------------------------------------
@@ -259,7 +272,7 @@ def stream_period_kpis(
         kpis = P.kpi_rows(spend, budget_rows).select(*KPI_COLUMNS)
         kpis.write.mode("overwrite").parquet(sink_path)
 
-    run_until_caught_up(wide.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_until_caught_up(wide.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, hourly.sparkSession)
 
 
 # Running spend per partner and hour -----------------------------------------
@@ -284,7 +297,7 @@ def stream_partner_hours(hourly: DataFrame, table: KeyedTable, checkpoint: str)
         F.coalesce(F.sum("impression_count"), F.lit(0)).cast("bigint").alias("impression_count"),
     )
     writer = per_hour.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(writer, checkpoint, hourly.sparkSession)
 
 
 def partner_hour_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -323,7 +336,8 @@ def quarantine_batch(batch: DataFrame, batch_id: int, out_path: str) -> None:
 
 
 def stream_quarantine(hourly: DataFrame, out_path: str, checkpoint: str) -> None:
-    run_until_caught_up(hourly.writeStream.foreachBatch(lambda df, i: quarantine_batch(df, i, out_path)), checkpoint)
+    writer = hourly.writeStream.foreachBatch(lambda df, i: quarantine_batch(df, i, out_path))
+    run_until_caught_up(writer, checkpoint, hourly.sparkSession)
 
 
 def outcome_totals(spark: SparkSession, out_path: str) -> DataFrame:
