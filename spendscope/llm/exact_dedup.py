@@ -150,7 +150,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .distinct(),
         "suspects",
     )
-    texts = docs.join(suspects, ["id", "version"]).select("id", "version", "n_points", "text_sha256", "text")
+    # The hint keeps one plan at every size: few suspects would be broadcast, many not.
+    texts = docs.join(suspects.hint("merge"), ["id", "version"]).select("id", "version", "n_points", "text_sha256", "text")
     order = F.struct(-F.col("n_points"), F.col("id"), F.col("version"))
     same = (
         texts.mapInArrow(_without_white_space, "id long, version long, n_points long, text_sha256 string, bare binary")
