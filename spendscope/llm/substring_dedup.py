@@ -14,7 +14,8 @@ unique itself.
 Occurrences are compared by 64-bit hash. Every map task first compares the
 occurrences it holds, then sends one of each hash to the hash's owner task, so
 a passage that stands in a third of all documents is one message per map task.
-Owners answer with positions, never with text.
+Owners answer with positions, never with text, in one message for each shard of
+documents.
 
 Defined results for odd rows: a null or empty text has no words; a null id
 counts as the largest one; rows that repeat id and text count as one document
@@ -29,14 +30,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm import words as W
 from spendscope.llm.common import LAST_ID, read_table, shuffle_partitions
 
-MESSAGE = "owner int, id long, version int, places binary"
-PLACES = "id long, version int, places binary"
+MESSAGE = "owner int, shard int, places binary"
 FLUSH_ENTRIES = 1 << 20
 _NONE = np.uint64(2**64 - 1)
 
@@ -70,40 +71,58 @@ def _anchors(block: W.Block, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return words, halves, smallest, np.flatnonzero((_sliding(around, width, np.maximum) == halves) & (halves > 0))
 
 
-def _binaries(data: bytes, ends: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], ends]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _place_rows(found: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """One row per document of ``found`` with its places as 32-bit integers."""
-    found = found[np.lexsort((found["place"], found["version"], found["id"]))]
-    new = np.ones(len(found), dtype=bool)
-    new[1:] = (found["id"][1:] != found["id"][:-1]) | (found["version"][1:] != found["version"][:-1])
-    heads = np.flatnonzero(new)
-    ends = np.append(heads[1:], len(found)) * 4 if len(heads) else np.zeros(0, dtype=np.int64)
-    places = np.ascontiguousarray(found["place"]).tobytes()
-    return pa.array(found["id"][heads]), pa.array(found["version"][heads].astype(np.int32)), _binaries(places, ends)
-
-
-def _pack(hashes: np.ndarray, entries: np.ndarray) -> bytes:
+def _pack(entries: np.ndarray, hashes: np.ndarray) -> bytes:
     order = np.lexsort((entries["place"], entries["id"]))
-    hashes, entries = hashes[order], entries[order]
+    entries = entries[order]
     steps = np.diff(entries["id"], prepend=np.int64(0))
-    rest = b"".join(np.ascontiguousarray(x).tobytes() for x in (steps, entries["version"], entries["place"], entries["known"]))
-    packed = pa.compress(rest, codec="zstd", asbytes=True)
-    return len(hashes).to_bytes(8, "little") + hashes.tobytes() + packed
+    columns = (steps, entries["version"], entries["place"], entries["known"])
+    packed = pa.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in columns), codec="zstd", asbytes=True)
+    return len(entries).to_bytes(8, "little") + len(packed).to_bytes(8, "little") + packed + hashes[order[: len(hashes)]].tobytes()
 
 
 def _unpack(message: bytes) -> tuple[np.ndarray, np.ndarray]:
-    n = int.from_bytes(message[:8], "little")
-    rest = pa.decompress(message[8 + 8 * n :], decompressed_size=15 * n, codec="zstd", asbytes=True)
+    n, end = int.from_bytes(message[:8], "little"), 16 + int.from_bytes(message[8:16], "little")
+    rest = pa.decompress(message[16:end], decompressed_size=15 * n, codec="zstd", asbytes=True)
     entries = np.empty(n, dtype=ENTRY)
     entries["id"] = np.cumsum(np.frombuffer(rest, "<i8", n))
     entries["version"] = np.frombuffer(rest, "<u2", n, 8 * n)
     entries["place"] = np.frombuffer(rest, "<i4", n, 10 * n)
     entries["known"] = np.frombuffer(rest, "?", n, 14 * n)
-    return np.frombuffer(message, "<u8", n, 8), entries
+    return entries, np.frombuffer(message, "<u8", offset=end)
+
+
+def _addressed(to: np.ndarray, entries: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """One message for each address in ``to``."""
+    order = np.argsort(to, kind="stable")
+    to, entries = to[order], entries[order]
+    hashes = hashes[order[: len(hashes)]]
+    cuts = np.flatnonzero(np.append(True, to[1:] != to[:-1])) if len(to) else np.zeros(0, dtype=np.int64)
+    ends = np.append(cuts[1:], len(to))
+    return to[cuts], [_pack(entries[a:z], hashes[a:z]) for a, z in zip(cuts, ends, strict=False)]
+
+
+def _to_shards(entries: np.ndarray, shards: int) -> tuple[np.ndarray, list[bytes]]:
+    spread = W.mix(entries["id"].astype(np.uint64), np.zeros(len(entries), dtype=np.uint64))
+    return _addressed((spread % np.uint64(shards)).astype(np.int32), entries, np.zeros(0, dtype=np.uint64))
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row per document with its places as 32-bit integers."""
+    found = np.concatenate([_unpack(m)[0] for m in table["places"].to_pylist()])
+    found = found[np.lexsort((found["place"], found["version"], found["id"]))]
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = (found["id"][1:] != found["id"][:-1]) | (found["version"][1:] != found["version"][:-1])
+    heads = np.flatnonzero(new)
+    offsets = (np.append(heads, len(found)) * 4).astype(np.int64)
+    places = pa.py_buffer(np.ascontiguousarray(found["place"]).tobytes())
+    places = pa.Array.from_buffers(pa.large_binary(), len(heads), [None, pa.py_buffer(offsets.tobytes()), places])
+    return pa.table(
+        {
+            "id": pa.array(found["id"][heads]),
+            "version": pa.array(found["version"][heads].astype(np.int32)),
+            "found": places.cast(pa.binary()),
+        }
+    )
 
 
 def _in_order(hashes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +151,8 @@ class _Sender:
     """Compares the occurrences of one map task and addresses the rest to owners."""
 
     def __init__(self, owners: int, later_only: bool):
-        self.owners, self.later_only = owners, later_only
+        # Two owners for each shard of documents: hashes outnumber documents.
+        self.owners, self.shards, self.later_only = owners, owners // 2, later_only
         self.hashes: list[np.ndarray] = []
         self.entries: list[np.ndarray] = []
         self.held = 0
@@ -158,20 +178,18 @@ class _Sender:
         hashes, entries = hashes[new], entries[new]
         # The high half of the product spreads hashes over owners evenly.
         to = ((hashes >> np.uint64(32)) * np.uint64(self.owners) >> np.uint64(32)).astype(np.int32)
-        order = np.argsort(to, kind="stable")
-        to, hashes, entries = to[order], hashes[order], entries[order]
-        cuts = np.flatnonzero(np.append(True, to[1:] != to[:-1]))
-        packed = [_pack(hashes[a:z], entries[a:z]) for a, z in zip(cuts, np.append(cuts[1:], len(to)), strict=True)]
-        nothing = pa.nulls(len(packed))
+        owners, messages = _addressed(to, entries, hashes)
+        shards, decided = _to_shards(found, self.shards)
+        # What is already decided rides along to any owner.
+        anyone = np.arange(len(shards), dtype=np.int32) % self.owners
         yield pa.RecordBatch.from_arrays(
-            [pa.array(to[cuts]), nothing.cast(pa.int64()), nothing.cast(pa.int32()), pa.array(packed, pa.binary())],
-            names=["owner", "id", "version", "places"],
+            [
+                pa.array(np.concatenate([owners, anyone])),
+                pa.array([None] * len(owners) + shards.tolist(), pa.int32()),
+                pa.array(messages + decided, pa.binary()),
+            ],
+            names=["owner", "shard", "places"],
         )
-        if len(found):
-            ids, versions, places = _place_rows(found)
-            # What is already decided rides along to any owner.
-            anyone = pa.array((np.arange(len(ids)) % self.owners).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([anyone, ids, versions, places], names=["owner", "id", "version", "places"])
 
 
 def _half_window_messages(window: int, owners: int):
@@ -205,7 +223,7 @@ def _window_messages(window: int, owners: int):
                     continue
                 repeated = np.full(len(halves), _NONE)
                 for i, row in enumerate(range(block.rows.start, block.rows.stop)):
-                    at = np.frombuffer(b"".join(found[row].as_py()), "<i4") + block.first[i]
+                    at = np.frombuffer(found[row].as_py(), "<i4") + block.first[i]
                     at = at[at < min(block.first[i + 1], len(halves))]
                     repeated[at] = halves[at]
                 at = np.flatnonzero((_sliding(repeated, window - half + 1, np.minimum) == smallest) & (smallest > 0))
@@ -219,26 +237,26 @@ def _window_messages(window: int, owners: int):
     return send
 
 
-def _judge(later_only: bool):
+def _judge(shards: int, later_only: bool):
     def judge(table: pa.Table) -> pa.Table:
-        decided = table["id"].is_valid()
-        done = table.filter(decided).select(["id", "version", "places"])
-        messages = [_unpack(m) for m in table.filter(decided.to_numpy() == 0)["places"].to_pylist()]
+        decided = table["shard"].is_valid()
+        done = table.filter(decided).select(["shard", "places"])
+        messages = [_unpack(m) for m in table.filter(pc.invert(decided))["places"].to_pylist()]
         if not messages:
             return done
-        hashes, entries = (np.concatenate(x) for x in zip(*messages, strict=True))
+        entries, hashes = (np.concatenate(x) for x in zip(*messages, strict=True))
         _, entries, new = _in_order(hashes, entries)
         found = entries[(_later if later_only else _repeats)(new, entries) & ~entries["known"]]
-        answers = pa.Table.from_arrays(list(_place_rows(found)), names=["id", "version", "places"])
-        return pa.concat_tables([done, answers.cast(done.schema)])
+        to, answers = _to_shards(found, shards)
+        return pa.concat_tables([done, pa.table({"shard": to, "places": answers}, schema=done.schema)])
 
     return judge
 
 
-def _exchange(messages: DataFrame, later_only: bool) -> DataFrame:
+def _exchange(messages: DataFrame, owners: int, later_only: bool) -> DataFrame:
     """Places per document, one row each."""
-    answers = messages.groupBy("owner").applyInArrow(_judge(later_only), PLACES)
-    return answers.groupBy("id", "version").agg(F.collect_list("places").alias("found"))
+    answers = messages.groupBy("owner").applyInArrow(_judge(owners // 2, later_only), "shard int, places binary")
+    return answers.groupBy("shard").applyInArrow(_by_document, "id long, version int, found binary")
 
 
 def _keep(window: int):
@@ -249,7 +267,7 @@ def _keep(window: int):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []
                 left = words
                 if found.is_valid:
-                    at = np.frombuffer(b"".join(found.as_py()), "<i4")
+                    at = np.frombuffer(found.as_py(), "<i4")
                     at = at[at + window <= len(words)]
                     change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
                     left = list(compress(words, (np.cumsum(change)[: len(words)] == 0).tolist()))
@@ -280,10 +298,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("version"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    halves = _exchange(docs.select("id", "version", "text").mapInArrow(_half_window_messages(window, owners), MESSAGE), False)
+    halves = _exchange(docs.select("id", "version", "text").mapInArrow(_half_window_messages(window, owners), MESSAGE), owners, False)
     # Both joins read the same shuffled documents.
     extended = docs.join(halves, ["id", "version"], "left").select("doc_id", "id", "version", "text", "found")
-    windows = _exchange(extended.mapInArrow(_window_messages(window, owners), MESSAGE), True)
+    windows = _exchange(extended.mapInArrow(_window_messages(window, owners), MESSAGE), owners, True)
     return (
         docs.join(windows, ["id", "version"], "left")
         .select("doc_id", "id", "version", "text", "found")
