@@ -111,7 +111,8 @@ def _in_blocks(rows: DataFrame, group: str, block_rows: int) -> DataFrame:
 
 
 def _relatives(table: pa.Table) -> pa.Table:
-    """Edges between sets that share a key and whose sketches mostly agree."""
+    """Groups of sets that share a key and whose sketches mostly agree, as edges
+    from each set to the first of its group."""
     keys, pairs, nodes = (table[c].to_numpy() for c in ("key", "pair", "node"))
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
     order = np.lexsort((nodes, pairs, keys))
@@ -120,12 +121,16 @@ def _relatives(table: pa.Table) -> pa.Table:
     ends = np.append(cuts[1:], len(keys))
     edges = [np.zeros((0, 2), dtype=np.int64)]
     for i in np.flatnonzero(ends - cuts > 1):
-        left = np.arange(cuts[i], ends[i])
+        own = sketches[order[cuts[i] : ends[i]]]
+        group, left = np.arange(len(own)), np.arange(len(own))
         while len(left) > 1:
-            alike = (sketches[order[left]] == sketches[order[left[0]]]).mean(axis=1)
-            near = nodes[left[alike >= FAMILY]][1:]
-            edges.append(np.stack([near, np.full(len(near), nodes[left[0]])], axis=1))
+            alike = (own[left] == own[left[0]]).mean(axis=1)
+            joined = np.unique(group[left[alike >= FAMILY]])
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
             left = left[alike < COVERED]
+        rest = np.flatnonzero(group != np.arange(len(own)))
+        edges.append(np.stack([nodes[cuts[i] + rest], nodes[cuts[i] + group[rest]]], axis=1))
     found = np.unique(np.concatenate(edges), axis=0)
     return pa.table({"node": found[:, 0], "other": found[:, 1]})
 
@@ -203,7 +208,7 @@ def _packed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar_documents(docs: DataFrame, threshold: float = 0.8, block_rows: int = 8192) -> DataFrame:
+def similar_documents(docs: DataFrame, threshold: float = 0.8, block_rows: int = 2048) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id that links lead to. ``id`` and ``version``
     tell apart rows that repeat an id."""
@@ -228,7 +233,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, block_rows: int =
     relatives = (
         keyed.withColumn("owner", F.pmod(F.xxhash64("key", "pair"), F.lit(owners)))
         .groupBy("owner")
-        .applyInArrow(lambda table: _relatives(table), "node long, other long")
+        .applyInArrow(_relatives, "node long, other long")
     )
     families = connected_components(relatives).withColumnRenamed("component", "family")
     members = written(sets.select("node", "id", "version").join(families, "node"), "families")

@@ -92,7 +92,9 @@ def rake(cells: DataFrame, exponents: tuple[float, float, float], rounds: int =
     """Adds ``weight`` to a table of (source, lang, topic, total): how many words
     are wanted for each word at hand. Each round fits the sources, then the
     languages and topics; it ends when those two are within ``tolerance`` of
-    their target shares right after the sources were fitted."""
+    their target shares right after the sources were fitted. Targets that no
+    weights can meet together, such as a topic found in one language only, end
+    after ``rounds`` with the sources exact and the others as close as they got."""
     grand = float(cells.agg(F.sum("total")).first()[0])
     tempered = F.pow(F.sum("total") / grand, F.lit(exponents[0]))
     scale = cells.groupBy("source").agg(tempered.alias("share")).agg(F.sum("share")).first()[0]
