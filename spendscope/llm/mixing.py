@@ -130,7 +130,7 @@ def _scale_for(cells: DataFrame, keep_share: float) -> float:
     rows = cells.groupBy(step.alias("step")).agg(F.sum("total").alias("total"), F.avg("weight").alias("weight")).collect()
     totals, weights = (np.array([float(r[c]) for r in rows]) for c in ("total", "weight"))
     low, high = 0.0, 1 / weights.min()
-    for _ in range(60):
+    for _ in range(200):
         middle = (low + high) / 2
         if (np.minimum(1, weights * middle) * totals).sum() < keep_share * totals.sum():
             low = middle
@@ -178,9 +178,10 @@ def mixture(
     )
 
 
-def sample_mixture(docs: DataFrame) -> DataFrame:
-    """``docs`` thinned out to the target shares, all columns kept."""
-    kept = mixture(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+def sample_mixture(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` thinned out to the target shares, all columns kept; ``options`` are
+    those of ``mixture``."""
+    kept = mixture(docs, **options).where("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))
     return docs.join(kept.hint("merge"), same, "left_semi")
 

@@ -65,7 +65,7 @@ def test_sampling_keeps_the_wanted_share(docs):
     words = rows["n_words"].clip(lower=1)
     assert len(rows) == 203 and rows["probability"].between(0, 1).all()
     assert abs((words * rows["probability"]).sum() / words.sum() - 0.6) < 0.02
-    kept = mixing.sample_mixture(docs)
+    kept = mixing.sample_mixture(docs, topics=3)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == set(rows[rows["kept"]]["doc_id"])
     assert mixing.mixture(docs.limit(0)).count() == 0
