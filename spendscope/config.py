@@ -114,12 +114,6 @@ class ReportConfig:
     both included); ``as_of`` is the reporting day for period KPIs.
     ``market_type`` optionally maps (marketplace_name, deal_id) columns to a
     market-type column; without it the fact's market type is NULL.
-    Dimension joins carry no broadcast hint by default: Spark broadcasts a
-    side only when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks
-    the measured size at runtime), otherwise it plans a shuffle join. Setting
-    ``broadcast_max_rows`` adds an explicit bounded row count per dimension and
-    hints the ones at or under it.
     """
 
     partners: tuple[str, ...] = REPORTED_PARTNERS
@@ -132,7 +126,6 @@ class ReportConfig:
     )
     channel: ChannelRules = field(default_factory=lambda: ChannelRules(STREAMING_MEDIA, CHANNEL_CODES))
     market_type: Callable[[Column, Column], Column] | None = None
-    broadcast_max_rows: int | None = None
 
     def with_(self, **changes) -> ReportConfig:
         return replace(self, **changes)

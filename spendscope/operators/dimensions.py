@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spendscope.config import ReportConfig
 from spendscope.functions import classify
-from spendscope.operators.broadcast import broadcast_small
 from spendscope.sources.tables import SourceTables
 
 
@@ -24,14 +23,12 @@ class Lookups:
     advertiser_name), campaign_labels (campaign_id, campaign_name,
     campaign_name_media), ad_group_labels (ad_group_id, ad_group_name,
     ad_group_media), marketplace_names (marketplace_id, marketplace_name) and
-    device_names (device_type_id, device_type_name). ``broadcast`` names the
-    lookups that passed an explicit size check.
+    device_names (device_type_id, device_type_name).
     """
 
-    def __init__(self, builders: dict, broadcast: frozenset[str] = frozenset()):
+    def __init__(self, builders: dict):
         self._builders = builders
         self._built: dict[str, DataFrame] = {}
-        self.broadcast = broadcast
 
     def __getattr__(self, name: str) -> DataFrame:
         builders = self.__dict__.get("_builders", {})
@@ -58,12 +55,8 @@ def ad_group_labels(ad_groups: DataFrame, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def prepare_lookups(
-    tables: SourceTables, cfg: ReportConfig, only: tuple[str, ...] | None = None
-) -> Lookups:
-    """Build the six lookups. With ``cfg.broadcast_max_rows`` set, the ones
-    named in ``only`` (all when None) are row-counted in one job and hinted
-    for broadcast when small enough."""
+def prepare_lookups(tables: SourceTables, cfg: ReportConfig) -> Lookups:
+    """The six lookups, each built when a job first uses it."""
     builders = {
         "partner_names": lambda: tables.partners.select("partner_id", "partner_name"),
         "advertiser_names": lambda: tables.advertisers.select("advertiser_id", "advertiser_name"),
@@ -72,14 +65,7 @@ def prepare_lookups(
         "marketplace_names": lambda: tables.marketplaces.select("marketplace_id", "marketplace_name"),
         "device_names": lambda: tables.device_types.select("device_type_id", "device_type_name"),
     }
-    if cfg.broadcast_max_rows is None:
-        return Lookups(builders)
-    probe = {k: b() for k, b in builders.items() if only is None or k in only}
-    checked = broadcast_small(probe, cfg.broadcast_max_rows)
-    small = frozenset(k for k in probe if checked[k] is not probe[k])
-    for k, df in checked.items():
-        builders[k] = lambda df=df: df
-    return Lookups(builders, small)
+    return Lookups(builders)
 
 
 def with_media(df: DataFrame, lookups: Lookups, cfg: ReportConfig, keep_names: bool = False) -> DataFrame:

@@ -42,14 +42,6 @@ FACT_KEYS = (
 )
 
 
-def filter_partners(hourly: DataFrame, partners: tuple[str, ...]) -> DataFrame:
-    return hourly.where(F.col("partner_id").isin(list(partners)))
-
-
-def filter_local_days(hourly: DataFrame, start: dt.date, end: dt.date, zone: str) -> DataFrame:
-    return hourly.where(dates.local_days_predicate("report_hour_utc", start, end, zone))
-
-
 # Column trees are rebuilt on every call otherwise; jobs that build the fact
 # many times in one process (daily refreshes, chunked backfills) reuse them.
 
@@ -127,9 +119,6 @@ def label_daily(daily: DataFrame, lookups: Lookups, cfg: ReportConfig, promote_c
     promoted = None
     if promote_ctv:
         ctv = connected_tv_campaigns(daily, cfg)
-        # The flagged set is a subset of the campaign dimension, so it inherits its size bound.
-        if "campaign_labels" in lookups.broadcast:
-            ctv = F.broadcast(ctv)
         named = named.join(ctv, "campaign_id", "left")
         promoted = "connected_tv_campaign"
     return named.select(*_fact_projection(cfg.channel, promoted))

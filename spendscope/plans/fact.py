@@ -16,12 +16,9 @@ from spendscope.operators.dimensions import prepare_lookups, with_media
 from spendscope.plans.common import run_folder
 from spendscope.sources.tables import SourceTables
 
-FACT_LOOKUPS = ("partner_names", "advertiser_names", "campaign_labels", "ad_group_labels", "device_names")
-
 
 def fact_lookups(tables: SourceTables, cfg: ReportConfig):
-    names = FACT_LOOKUPS + (("marketplace_names",) if cfg.market_type is not None else ())
-    return prepare_lookups(tables, cfg, only=names)
+    return prepare_lookups(tables, cfg)
 
 
 def daily_fact_for_range(
@@ -82,7 +79,7 @@ def enrich_hourly_dimensions(spark: SparkSession, data_dir: str, cfg: ReportConf
 
 def classify_media_frame(hourly: DataFrame, tables: SourceTables, cfg: ReportConfig) -> DataFrame:
     pairs = hourly.select("ad_group_id", "campaign_id").distinct()
-    lookups = prepare_lookups(tables, cfg, only=("ad_group_labels", "campaign_labels"))
+    lookups = prepare_lookups(tables, cfg)
     return with_media(pairs, lookups, cfg, keep_names=True).select(
         "ad_group_id", "campaign_id", "ad_group_name", "campaign_name", "media"
     )
@@ -100,7 +97,7 @@ def classify_channel(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     delivery: streaming-video media first, then the decoded code."""
     t = SourceTables(spark, data_dir)
     triples = t.hourly.select("ad_group_id", "campaign_id", "channel_id").distinct()
-    lookups = prepare_lookups(t, cfg, only=("ad_group_labels", "campaign_labels"))
+    lookups = prepare_lookups(t, cfg)
     labelled = with_media(triples, lookups, cfg)
     return labelled.select(
         "ad_group_id",
@@ -115,7 +112,7 @@ def campaigns_with_connected_tv(spark: SparkSession, data_dir: str, cfg: ReportC
     """Campaigns of the reported partners with any connected-TV delivery in the
     extract range, with the number of such rows."""
     t = SourceTables(spark, data_dir)
-    lookups = prepare_lookups(t, cfg, only=("device_names",))
+    lookups = prepare_lookups(t, cfg)
     kept = fact_ops.extract_hourly(t.hourly, cfg, cfg.history_start, cfg.history_end)
     ctv = kept.join(lookups.device_names, "device_type_id", "left").where(
         F.col("campaign_id").isNotNull() & classify.is_connected_tv(F.col("device_type_name"), cfg.channel)

@@ -107,7 +107,7 @@ def period_kpis_by_media(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     daily = rows.groupBy("local_date", "ad_group_id", "campaign_id").agg(
         F.sum("partner_cost_usd").alias("partner_cost_usd")
     )
-    lookups = prepare_lookups(t, cfg, only=("ad_group_labels", "campaign_labels"))
+    lookups = prepare_lookups(t, cfg)
     media_days = with_media(daily, lookups, cfg)
     spend = P.period_spend(media_days, periods, {"usd": "partner_cost_usd"}, group_cols=("media",))
     # Keep only (period, media) pairs with at least one row in either range.

@@ -112,7 +112,7 @@ def name_pairs(spark: SparkSession, data_dir: str, cfg: ReportConfig) -> DataFra
     rule media, and the label from the name rules alone."""
     t = SourceTables(spark, data_dir)
     pairs = t.hourly.select("ad_group_id", "campaign_id").distinct()
-    lookups = prepare_lookups(t, cfg, only=("ad_group_labels", "campaign_labels"))
+    lookups = prepare_lookups(t, cfg)
     joined = pairs.join(lookups.ad_group_labels, "ad_group_id", "left").join(
         lookups.campaign_labels, "campaign_id", "left"
     )
@@ -171,12 +171,16 @@ def media_classifier_for_unlabelled(
         (F.length(F.trim("ad_group_text")) > 0) | (F.length(F.trim("campaign_text")) > 0)
     )
     labelled = pairs.where(F.col("name_label").isNotNull())
-    train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
+    # Split by the pair's ids: a recomputed input can't put a pair on both sides.
+    fifth = F.pmod(F.xxhash64("ad_group_id", "campaign_id", F.lit(seed)), F.lit(5))
+    train, held_out = labelled.where(fifth != 0), labelled.where(fifth == 0)
     indexer = StringIndexer(inputCol="name_label", outputCol="label", handleInvalid="skip").fit(train)
     model = media_text_pipeline().fit(indexer.transform(train))
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    # The indexer leaves out labels that training never saw; they count as errors.
     held = indexer.transform(held_out)
-    accuracy = evaluator.evaluate(model.transform(held)) if not held.isEmpty() else None
+    known, total = held.count(), held_out.count()
+    accuracy = (evaluator.evaluate(model.transform(held)) * known / total if known else 0.0) if total else None
     names = IndexToString(inputCol="prediction", outputCol="predicted_media", labels=indexer.labels)
     unlabelled = pairs.where(F.col("media") == F.lit(cfg.media.default))
     scored = names.transform(model.transform(unlabelled))
@@ -333,8 +337,10 @@ def spend_anomaly_detection(
         F.stddev_samp("usd").over(w).alias("baseline_std"),
         F.count(F.lit(1)).over(w).alias("history_days"),
     )
-    z = (F.col("usd") - F.col("baseline_mean")) / F.col("baseline_std")
-    flagged = scored.where((F.col("history_days") >= min_history) & (F.col("baseline_std") > 0)).withColumn("z_score", z)
+    # After constant spend, one percent of it counts as the usual deviation.
+    steady = F.greatest(F.abs("baseline_mean") * 0.01, F.lit(0.01))
+    z = (F.col("usd") - F.col("baseline_mean")) / F.when(F.col("baseline_std") > 0, F.col("baseline_std")).otherwise(steady)
+    flagged = scored.where(F.col("history_days") >= min_history).withColumn("z_score", z)
     return flagged.where(F.abs("z_score") >= threshold).select(
         "entity_type",
         "entity_id",

@@ -72,30 +72,20 @@ def validate_hourly_source(
     quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Load hourly delivery with its declared schema, write rows that cannot be
-    placed in time or by partner to a quarantine folder with their outcome, and
-    count rows and spend per outcome."""
+    placed in time or by partner to a new quarantine folder with their outcome,
+    and count rows and spend per outcome. A folder that holds an earlier run's
+    rows fails the job, so no row is quarantined twice."""
     t = SourceTables(spark, data_dir)
     _, quarantined = split_hourly(t.hourly)
     target = quarantine_dir or run_folder(spark, "hourly_quarantine")
-    quarantined.write.mode("append").parquet(target)
+    quarantined.write.parquet(target)
     return outcome_counts(t.hourly.withColumn("outcome", hourly_outcome()))
 
 
 def repeated_rows(hourly: DataFrame) -> DataFrame:
     """Rows stored more than once (all columns equal, NULL equal to NULL) with
-    their number of copies.
-
-    A 64-bit hash of every column is counted first, which shuffles eight
-    bytes per row instead of the row; only rows whose hash repeats are then
-    grouped on their full contents, so distinct rows sharing a hash still come
-    out apart and the result is exact.
-    """
-    row_hash = F.xxhash64(*HOURLY_COLUMNS)
-    repeated_hashes = (
-        hourly.select(row_hash.alias("row_hash")).groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
-    )
-    candidates = hourly.withColumn("row_hash", row_hash).join(repeated_hashes, "row_hash", "left_semi")
-    return candidates.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    their number of copies: one scan and one shuffle."""
+    return hourly.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def hourly_duplicate_rows(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -145,7 +135,7 @@ def hourly_quality_report(spark: SparkSession, data_dir: str, cfg: ReportConfig
         aggs.append(F.count(F.when(cond, 1)).alias(f"{name}_rows"))
         aggs.append(F.sum(F.when(cond, F.col("partner_cost_usd"))).alias(f"{name}_usd"))
     per_key = hourly.groupBy("ad_group_id", "device_type_id").agg(*aggs)
-    lookups = prepare_lookups(t, cfg, only=("ad_group_labels", "device_names"))
+    lookups = prepare_lookups(t, cfg)
     known_groups = lookups.ad_group_labels.select("ad_group_id", F.lit(True).alias("known_ad_group"))
     known_devices = lookups.device_names.select("device_type_id", F.lit(True).alias("known_device"))
     keyed = per_key.join(known_groups, "ad_group_id", "left").join(known_devices, "device_type_id", "left")

@@ -61,7 +61,7 @@ def partner_daily_spend(spark: SparkSession, data_dir: str, cfg: ReportConfig =
             count_sum("click_count", zero=False).alias("click_count"),
         )
     )
-    names = prepare_lookups(t, cfg, only=("partner_names",)).partner_names
+    names = prepare_lookups(t, cfg).partner_names
     return daily.join(names, "partner_id", "left").select(
         "partner_id",
         "local_date",
@@ -199,7 +199,7 @@ def device_type_spend_share(spark: SparkSession, data_dir: str, cfg: ReportConfi
         .groupBy(F.year("local_date").alias("year"), F.month("local_date").alias("month"), "device_type_id")
         .agg(F.sum("partner_cost_usd").alias("usd"))
     )
-    names = prepare_lookups(t, cfg, only=("device_names",)).device_names
+    names = prepare_lookups(t, cfg).device_names
     monthly = (
         by_id.join(names, "device_type_id", "left")
         .groupBy("year", "month", "device_type_name")
@@ -217,7 +217,7 @@ def marketplace_deal_spend(spark: SparkSession, data_dir: str, cfg: ReportConfig
             F.year("local_date").alias("year"),
             F.month("local_date").alias("month"),
             "marketplace_id",
-            F.col("deal_id").isNotNull().alias("has_deal"),
+            deal.alias("deal"),
         )
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -225,7 +225,7 @@ def marketplace_deal_spend(spark: SparkSession, data_dir: str, cfg: ReportConfig
             F.sum("impression_count").alias("impressions"),
         )
     )
-    names = prepare_lookups(t, cfg, only=("marketplace_names",)).marketplace_names
+    names = prepare_lookups(t, cfg).marketplace_names
     return (
         by_id.join(names, "marketplace_id", "left")
         .groupBy("year", "month", "marketplace_name", "has_deal")
@@ -253,9 +253,11 @@ def market_type_rollup(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
     the default rule."""
     t = SourceTables(spark, data_dir)
     rule = cfg.market_type or market_type_by_deal
+    # The default rule asks only whether there is a deal; a rule of the caller's may read its id.
+    deal = F.col("deal_id") if cfg.market_type else F.when(F.col("deal_id").isNotNull(), F.lit("deal"))
     by_id = (
         scoped_rows(t.hourly, cfg)
-        .groupBy("local_date", "marketplace_id", F.col("deal_id").isNotNull().alias("has_deal"))
+        .groupBy("local_date", "marketplace_id", deal.alias("deal"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("partner_cost_usd").alias("usd"),
@@ -263,10 +265,9 @@ def market_type_rollup(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
             F.sum("impression_count").alias("impressions"),
         )
     )
-    names = prepare_lookups(t, cfg, only=("marketplace_names",)).marketplace_names
-    deal = F.when(F.col("has_deal"), F.lit("deal"))
+    names = prepare_lookups(t, cfg).marketplace_names
     typed = by_id.join(names, "marketplace_id", "left").withColumn(
-        "market_type", rule(F.col("marketplace_name"), deal).cast("string")
+        "market_type", rule(F.col("marketplace_name"), F.col("deal")).cast("string")
     )
     daily = typed.groupBy("local_date", "market_type").agg(
         F.sum("rows").cast("bigint").alias("rows"),
@@ -288,15 +289,16 @@ def top_advertisers_by_month(
         .groupBy(F.year("local_date").alias("year"), F.month("local_date").alias("month"), "advertiser_id")
         .agg(money_sum("partner_cost_usd").alias("partner_cost_usd"))
     )
-    month = Window.partitionBy("year", "month")
-    ranked = totals.select(
-        "*",
-        F.row_number()
-        .over(month.orderBy(F.col("partner_cost_usd").desc(), F.col("advertiser_id").asc()))
-        .alias("rank"),
-        labels.ratio(F.col("partner_cost_usd"), F.sum("partner_cost_usd").over(month)).alias("share"),
-    ).where(F.col("rank") <= top)
-    names = prepare_lookups(t, cfg, only=("advertiser_names",)).advertiser_names
+    # Ranked apart from the month's total, so each task keeps its own top rows only.
+    order = Window.partitionBy("year", "month").orderBy(F.col("partner_cost_usd").desc(), F.col("advertiser_id").asc())
+    months = totals.groupBy("year", "month").agg(F.sum("partner_cost_usd").alias("month_usd"))
+    ranked = (
+        totals.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+        .join(months, ["year", "month"])
+        .withColumn("share", labels.ratio(F.col("partner_cost_usd"), F.col("month_usd")))
+    )
+    names = prepare_lookups(t, cfg).advertiser_names
     return ranked.join(names, "advertiser_id", "left").select(
         "year", "month", "rank", "advertiser_id", "advertiser_name", "partner_cost_usd", "share"
     )
@@ -338,7 +340,7 @@ def campaign_flight_dates(spark: SparkSession, data_dir: str, cfg: ReportConfig
         money_sum("usd", zero=False).alias("partner_cost_usd"),
         count_sum("impressions", zero=False).alias("impression_count"),
     )
-    names = prepare_lookups(t, cfg, only=("campaign_labels",)).campaign_labels.select("campaign_id", "campaign_name")
+    names = prepare_lookups(t, cfg).campaign_labels.select("campaign_id", "campaign_name")
     return flights.join(names, "campaign_id", "left").select(
         "campaign_id", "campaign_name", "first_date", "last_date", "active_days", "partner_cost_usd", "impression_count"
     )
@@ -545,7 +547,7 @@ def quarterly_partner_summary(spark: SparkSession, data_dir: str, cfg: ReportCon
         .withColumn("qidx", F.col("year") * 4 + F.col("quarter") - 1)
     )
     prev = q.select("partner_id", (F.col("qidx") + 1).alias("qidx"), F.col("partner_cost_usd").alias("prev_quarter_usd"))
-    names = prepare_lookups(t, cfg, only=("partner_names",)).partner_names
+    names = prepare_lookups(t, cfg).partner_names
     joined = q.join(prev, ["partner_id", "qidx"], "left").join(names, "partner_id", "left")
     return joined.select(
         "partner_id",

@@ -45,20 +45,9 @@ def check_schema(df: DataFrame, declared: T.StructType, source: str) -> DataFram
     return df.select(*declared.fieldNames())
 
 
-# Paths whose file schema was already checked in this process. Inferring a
-# schema reads Parquet footers on the driver, so later loads of the same path
-# pass the declared schema instead.
-_CHECKED: dict[str, T.StructType] = {}
-
-
 def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read a Parquet dataset and check it against ``declared`` (once per path
-    and process)."""
-    if _CHECKED.get(path) == declared:
-        return spark.read.schema(declared).parquet(path)
-    df = check_schema(spark.read.parquet(path), declared, path)
-    _CHECKED[path] = declared
-    return df
+    """Read a Parquet dataset and check its files against ``declared``."""
+    return check_schema(spark.read.parquet(path), declared, path)
 
 
 def is_missing_path(err: AnalysisException) -> bool:

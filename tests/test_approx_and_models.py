@@ -133,7 +133,3 @@ def test_delivery_clusters_cover_campaigns(spark, data_dir, con):
     assert len(out) == with_impressions
     assert {r.cluster for r in out} <= set(range(4))
     assert all(0 <= r.peak_hour <= 23 and 1 <= r.peak_weekday <= 7 for r in out)
-
-
-def test_duckdb_available():
-    assert duckdb.__version__

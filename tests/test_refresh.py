@@ -6,13 +6,18 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG
 from spendscope.operators import fact as fact_ops
 from spendscope.plans.fact import fact_lookups
 from spendscope.plans.storage import backfill, chunked_backfill, refresh_recent
-from spendscope.sources.store import FactStore
-from spendscope.sources.tables import SourceTables
+from spendscope.sources.store import EmptyExtract, FactStore
+from spendscope.sources.tables import SchemaMismatch, SourceTables, scan_budget
 
 from .frames import _norm
 
@@ -54,3 +59,92 @@ def test_chunked_backfill_resumes(spark, data_dir):
     assert chunked_backfill(t, store, CFG, start, end, job="m") == []
     expected = rows(fact_ops.build_daily_fact(t.hourly, fact_lookups(t, CFG), CFG, start, end))
     assert rows(store.history()) == expected
+
+
+def hourly_rows(spark, days: dict[dt.date, int]):
+    """Made-up hourly rows of a reported partner: cost per local day at noon UTC."""
+    fields = schemas.HOURLY.fieldNames()
+    rows = []
+    for day, cost in days.items():
+        row = dict.fromkeys(fields)
+        row |= {
+            "report_hour_utc": dt.datetime.combine(day, dt.time(3)),
+            "partner_id": CFG.partners[0],
+            "advertiser_id": "a",
+            "campaign_id": "c",
+            "ad_group_id": "g",
+            "partner_cost_usd": Decimal(cost),
+            "loaded_at": dt.datetime.combine(day, dt.time(5)),
+        }
+        rows.append(tuple(row[f] for f in fields))
+    return spark.createDataFrame(rows, schemas.HOURLY)
+
+
+class Source(SourceTables):
+    """The given tables with other hourly rows."""
+
+    hourly = None
+
+    def __init__(self, spark, data_dir, hourly):
+        super().__init__(spark, data_dir)
+        self.hourly = hourly
+
+
+def new_store(spark) -> FactStore:
+    return FactStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+
+
+def stored(df) -> dict[dt.date, int]:
+    return {r[0]: int(r[1]) for r in df.groupBy("local_date").agg(F.sum("partner_cost_usd")).collect()}
+
+
+def day(month: int, number: int) -> dt.date:
+    return dt.date(2025, month, number)
+
+
+def test_a_longer_range_builds_the_days_a_part_month_left(spark, data_dir):
+    t = Source(spark, data_dir, hourly_rows(spark, {day(1, 5): 1, day(1, 20): 2}))
+    store = new_store(spark)
+    assert chunked_backfill(t, store, CFG, day(1, 1), day(1, 15)) == ["2025-01"]
+    assert chunked_backfill(t, store, CFG, day(1, 1), day(1, 31)) == ["2025-01"]
+    assert chunked_backfill(t, store, CFG, day(1, 10), day(1, 31)) == []
+    assert stored(store.history()) == {day(1, 5): 1, day(1, 20): 2}
+
+
+def test_a_chunk_without_rows_leaves_the_store_unchanged(spark, data_dir):
+    store = new_store(spark)
+    backfill(Source(spark, data_dir, hourly_rows(spark, {day(1, 5): 1})), store, CFG, day(1, 1), day(1, 31))
+    empty = Source(spark, data_dir, hourly_rows(spark, {day(3, 5): 1}))
+    chunked_backfill(empty, store, CFG, day(1, 1), day(1, 31))
+    assert stored(store.history()) == {day(1, 5): 1}
+    with pytest.raises(EmptyExtract):
+        backfill(empty, store, CFG, day(1, 1), day(1, 31))
+    assert stored(store.history()) == {day(1, 5): 1}
+
+
+def test_an_older_reporting_day_is_refused_after_a_rollover(spark, data_dir):
+    t = Source(spark, data_dir, hourly_rows(spark, {day(3, 5): 1, day(4, 2): 2}))
+    store = new_store(spark)
+    refresh_recent(t, store, CFG, day(3, 31))
+    refresh_recent(t, store, CFG, day(4, 3))
+    with pytest.raises(ValueError, match="before the stored quarter"):
+        refresh_recent(t, store, CFG, day(3, 31))
+    assert stored(store.reporting_table()) == {day(3, 5): 1, day(4, 2): 2}
+
+
+def test_rollover_keeps_recent_days_the_source_has_dropped(spark, data_dir):
+    store = new_store(spark)
+    refresh_recent(Source(spark, data_dir, hourly_rows(spark, {day(2, 1): 1, day(3, 5): 2})), store, CFG, day(3, 31))
+    refresh_recent(Source(spark, data_dir, hourly_rows(spark, {day(3, 5): 7, day(4, 2): 3})), store, CFG, day(4, 3))
+    assert stored(store.history()) == {day(2, 1): 1, day(3, 5): 7}
+    assert stored(store.recent()) == {day(4, 2): 3}
+
+
+def test_a_renamed_column_fails_the_second_load_too(spark, tmp_path):
+    path = f"{tmp_path}/budget"
+    good = spark.createDataFrame([(2025, 1, Decimal(1), Decimal(2))], schemas.BUDGET)
+    good.write.parquet(path)
+    assert scan_budget(spark, path).count() == 1
+    good.withColumnRenamed("partner_cost_usd", "usd").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        scan_budget(spark, path)
