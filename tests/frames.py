@@ -8,6 +8,9 @@ from collections import Counter
 
 import duckdb
 
+from spendscope import schemas
+from spendscope.config import DEFAULT_CONFIG
+
 TABLES = (
     "delivery_hourly",
     "partners",
@@ -68,3 +71,22 @@ def assert_same(spark_df, con, sql: str) -> None:
         f"{sum(s_rows.values())} vs {sum(d_rows.values())} rows; "
         f"only in reference: {list(missing.items())[:3]}; only in result: {list(extra.items())[:3]}"
     )
+
+
+def hourly_rows(spark, days: dict[dt.date, int], **columns):
+    """Made-up hourly rows of a reported partner: cost per local day at noon UTC."""
+    fields = schemas.HOURLY.fieldNames()
+    rows = []
+    for day, cost in days.items():
+        row = dict.fromkeys(fields)
+        row |= {
+            "report_hour_utc": dt.datetime.combine(day, dt.time(3)),
+            "partner_id": DEFAULT_CONFIG.partners[0],
+            "advertiser_id": "a",
+            "campaign_id": "c",
+            "ad_group_id": "g",
+            "partner_cost_usd": decimal.Decimal(cost),
+            "loaded_at": dt.datetime.combine(day, dt.time(5)),
+        } | columns
+        rows.append(tuple(row[f] for f in fields))
+    return spark.createDataFrame(rows, schemas.HOURLY)

@@ -19,7 +19,7 @@ from spendscope.plans.storage import backfill, chunked_backfill, refresh_recent
 from spendscope.sources.store import EmptyExtract, FactStore
 from spendscope.sources.tables import SchemaMismatch, SourceTables, scan_budget
 
-from .frames import _norm
+from .frames import _norm, hourly_rows
 
 CFG = DEFAULT_CONFIG
 
@@ -61,25 +61,6 @@ def test_chunked_backfill_resumes(spark, data_dir):
     assert rows(store.history()) == expected
 
 
-def hourly_rows(spark, days: dict[dt.date, int]):
-    """Made-up hourly rows of a reported partner: cost per local day at noon UTC."""
-    fields = schemas.HOURLY.fieldNames()
-    rows = []
-    for day, cost in days.items():
-        row = dict.fromkeys(fields)
-        row |= {
-            "report_hour_utc": dt.datetime.combine(day, dt.time(3)),
-            "partner_id": CFG.partners[0],
-            "advertiser_id": "a",
-            "campaign_id": "c",
-            "ad_group_id": "g",
-            "partner_cost_usd": Decimal(cost),
-            "loaded_at": dt.datetime.combine(day, dt.time(5)),
-        }
-        rows.append(tuple(row[f] for f in fields))
-    return spark.createDataFrame(rows, schemas.HOURLY)
-
-
 class Source(SourceTables):
     """The given tables with other hourly rows."""
 
