@@ -69,7 +69,7 @@ class TokenCounter:
             if len(self.words) + new.sum() > REMEMBERED_WORDS:
                 self.words, self.counts, new = self.words[:0], self.counts[:0], np.ones(len(hashes), dtype=bool)
             fresh = [(" " if spaced[i] else "") + block.word(i).decode() for i in at[new]]
-            lengths = [len(x) for x in self.encoding.encode_ordinary_batch(fresh, num_threads=1)] if fresh else []
+            lengths = [len(self.encoding.encode_ordinary(word)) for word in fresh]
             known = np.concatenate([self.words, hashes[new]])
             order = np.argsort(known)
             self.words, self.counts = known[order], np.concatenate([self.counts, np.array(lengths, np.int64)])[order]
