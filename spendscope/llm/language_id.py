@@ -20,11 +20,13 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.llm import words as W
 from spendscope.llm.common import read_table
@@ -249,13 +251,22 @@ def is_held_out() -> Column:
 
 
 def drop_unidentified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts whose language can't be told."""
+    """``docs`` without texts whose language can't be told, in one pass."""
     model = fit_languages(docs.where(~is_held_out()).select("doc_id", "text", "lang"))
-    keys = {"_id": F.col("doc_id"), "_version": F.xxhash64("text")}
-    rejected = predict_languages(docs, model, keys).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
-    rejected = rejected.select("_id", "_version").distinct().hint("merge")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    return docs.join(rejected, same, "left_anti")
+    if model is None:
+        return docs.limit(0)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, texts = tee(batches)
+        found = _predict(model)(batch.select(["text", "has_letter"]) for batch in texts)
+        for batch, languages in zip(whole, found, strict=True):
+            sure = languages["score"].to_numpy() >= least_score
+            known = batch["has_letter"].to_numpy(zero_copy_only=False)
+            yield batch.select(["row"]).filter(pa.array(sure & known))
+
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), text.rlike(r"\p{L}").alias("has_letter"))
+    return rows.mapInArrow(keep, T.StructType([T.StructField("row", docs.schema)])).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
