@@ -102,19 +102,13 @@ def monthly_budget_totals(spark: SparkSession, data_dir: str, cfg: ReportConfig
     return monthly_budget_frame(SourceTables(spark, data_dir).budget)
 
 
-def monthly_trend(
-    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, months: int = 13
-) -> DataFrame:
-    """The latest ``months`` months with delivery, actual against budget with
-    achievement and a status band, in USD and in yen."""
-    t = SourceTables(spark, data_dir)
-    actual = monthly_actuals_frame(t.hourly, cfg)
+def monthly_trend_frame(actual: DataFrame, budget_lines: DataFrame, months: int) -> DataFrame:
+    """The latest ``months`` of the monthly totals ``actual`` against budget."""
     # Top-k by month: only ``months`` rows survive the sort.
     latest = actual.orderBy(F.col("year").desc(), F.col("month").desc()).limit(months)
-    budget = t.budget.groupBy("year", "month").agg(
+    budget = budget_lines.groupBy("year", "month").agg(
         F.sum("partner_cost_usd").cast(schemas.MONEY).alias("budget_usd"),
         F.sum("partner_cost_local").cast(schemas.MONEY).alias("budget_local"),
-        F.count(F.lit(1)).alias("lines"),
     )
     joined = latest.join(budget, ["year", "month"], "left")
     cells = []
@@ -144,6 +138,15 @@ def monthly_trend(
     )
 
 
+def monthly_trend(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, months: int = 13
+) -> DataFrame:
+    """The latest ``months`` months with delivery, actual against budget with
+    achievement and a status band, in USD and in yen."""
+    t = SourceTables(spark, data_dir)
+    return monthly_trend_frame(monthly_actuals_frame(t.hourly, cfg), t.budget, months)
+
+
 def weekly_spend_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Weekly spend and delivery of the reported partners, weeks starting on
     Monday in local time."""

@@ -82,6 +82,16 @@ BUDGET = T.StructType(
         T.StructField("partner_cost_local", MONEY),
     ]
 )
+CAMPAIGN_BUDGETS = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("partner_cost_usd", MONEY),
+        T.StructField("partner_cost_local", MONEY),
+    ]
+)
 REFRESH_STAMPS = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -101,6 +111,7 @@ SOURCE_SCHEMAS = {
     "marketplaces": MARKETPLACES,
     "device_types": DEVICE_TYPES,
     "budget_lines": BUDGET,
+    "campaign_budgets": CAMPAIGN_BUDGETS,
     "refresh_stamps": REFRESH_STAMPS,
 }
 

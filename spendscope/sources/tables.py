@@ -197,6 +197,10 @@ class SourceTables:
     def budget(self) -> DataFrame:
         return scan_budget(self.spark, table_path(self.base_dir, "budget_lines"))
 
+    @cached_property
+    def campaign_budgets(self) -> DataFrame:
+        return self.table("campaign_budgets")
+
     @cached_property
     def refresh_stamps(self) -> DataFrame:
         return self.table("refresh_stamps")

@@ -20,6 +20,7 @@ TABLES = (
     "marketplaces",
     "device_types",
     "budget_lines",
+    "campaign_budgets",
     "refresh_stamps",
 )
 
