@@ -15,7 +15,7 @@ from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG
 from spendscope.operators import fact as fact_ops
 from spendscope.plans.fact import fact_lookups
-from spendscope.plans.storage import backfill, chunked_backfill, refresh_recent
+from spendscope.plans.storage import backfill, chunked_backfill, refresh_recent, repair_late_days
 from spendscope.sources.store import EmptyExtract, FactStore
 from spendscope.sources.tables import SchemaMismatch, SourceTables, scan_budget
 
@@ -129,3 +129,16 @@ def test_a_renamed_column_fails_the_second_load_too(spark, tmp_path):
     good.withColumnRenamed("partner_cost_usd", "usd").write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         scan_budget(spark, path)
+
+
+def test_a_repair_rebuilds_only_days_with_late_rows(spark, data_dir):
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    in_time = hourly_rows(spark, {first: 1, second: 2})
+    late = hourly_rows(spark, {first: 5}, loaded_at=dt.datetime(2025, 3, 1), campaign_id="other")
+    store = new_store(spark)
+    backfill(Source(spark, data_dir, in_time), store, CFG, first, second)
+    now = Source(spark, data_dir, in_time.unionByName(late))
+    repaired = repair_late_days(now, store, CFG, first, second).collect()
+    assert [tuple(r) for r in repaired] == [(first, 1, 1, 2, Decimal(1), Decimal(6))]
+    assert rows(store.history()) == rows(fact_ops.build_daily_fact(now.hourly, fact_lookups(now, CFG), CFG, first, second))
+    assert repair_late_days(now, store, CFG, first, second).isEmpty()
