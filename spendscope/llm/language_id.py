@@ -96,6 +96,12 @@ def _letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(len(words), width), lengths
 
 
+def _chunks(words: list[bytes], size: int = 20_000) -> list[np.ndarray]:
+    """Positions of the words, shortest first, in chunks whose tables stay small."""
+    order = np.argsort([len(w) for w in words], kind="stable")
+    return np.array_split(order, -(-len(words) // size)) if words else []
+
+
 def _parts(word: bytes) -> list[bytes]:
     """A word with its leading space, in parts of at most ``LONGEST`` bytes."""
     word = b" " + word
@@ -121,8 +127,7 @@ class LanguageModel:
         parts = [_parts(w) for w in words]
         flat = [p for ps in parts for p in ps]
         scores = np.empty((len(flat), len(self.languages)))
-        order = np.argsort([len(p) for p in flat], kind="stable")
-        for chunk in np.array_split(order, max(1, len(order) // 20_000)):
+        for chunk in _chunks(flat):
             letters, lengths = _letters([flat[i] for i in chunk])
             scores[chunk] = np.log(self._forward(letters, lengths)[lengths, np.arange(len(chunk))])
         firsts = np.cumsum([0] + [len(ps) for ps in parts[:-1]]) if parts else np.zeros(0, dtype=int)
@@ -130,16 +135,18 @@ class LanguageModel:
 
     def refit(self, words: list[bytes], counts: np.ndarray, smoothing: float) -> None:
         """One step of expectation maximisation from word counts per language."""
-        letters, lengths = _letters(words)
-        edges = list(self.lattice.edges(letters, lengths))
-        forward = self._forward(letters, lengths)
-        backward = np.zeros_like(forward)
-        backward[lengths, np.arange(len(words))] = counts / forward[lengths, np.arange(len(words))]
         expected = np.full(self.pieces.shape, smoothing)
-        for start, end, rows, ids in sorted(edges, key=lambda e: -e[0]):
-            gain = self.pieces[ids] * backward[end, rows]
-            backward[start, rows] += gain
-            np.add.at(expected, ids, gain * forward[start, rows])
+        for chunk in _chunks(words):
+            letters, lengths = _letters([words[i] for i in chunk])
+            edges = list(self.lattice.edges(letters, lengths))
+            forward = self._forward(letters, lengths)
+            whole = lengths, np.arange(len(chunk))
+            backward = np.zeros_like(forward)
+            backward[whole] = counts[chunk] / forward[whole]
+            for start, end, rows, ids in sorted(edges, key=lambda e: -e[0]):
+                gain = self.pieces[ids] * backward[end, rows]
+                backward[start, rows] += gain
+                np.add.at(expected, ids, gain * forward[start, rows])
         self.pieces = expected / expected.sum(axis=0)
 
 
