@@ -8,8 +8,10 @@ apart by their counts in the corpus.
 Word counts cover every learnable document. They are exact, live in a Spark
 table and grow with the corpus; only the ``frequent_words`` most frequent ones
 travel to every task, and the others are looked up by a join. The weights are
-fitted in numpy by backpropagation through windows of ``WINDOW`` words, on a
-sample of the texts that ``fit_texts`` and ``fit_words`` bound.
+fitted on the whole text of the same documents, in numpy by backpropagation
+through windows of ``WINDOW`` words. In each pass every task starts from the same
+weights and trains over its own partition; the mean of the tasks' weights, by
+words read, starts the next pass.
 
 Documents are scored side by side in lanes of equal length. A lane's state is
 carried from window to window and starts anew with each document, so a
@@ -38,15 +40,24 @@ END = np.uint64(0)  # Stands for the end of a document where words are hashes.
 CLASS_WORDS = 64
 WINDOW = 32
 COUNT_FLUSH = 1 << 21
+WEIGHTS_PER_ROW = 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the place ``at`` of each row, and the gradient of its
+    negative. Overwrites ``x``."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    found = x[rows, at]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    x /= total[:, None]
+    x[rows, at] -= 1
+    return found - np.log(total), x
 
 
 @dataclass
@@ -104,31 +115,29 @@ class GatedModel:
         adds those of the output weights and stores the states' under ``states``."""
         kind = np.minimum(words // CLASS_WORDS, self.classes)
         kind = np.where(words == self.words, self.classes, kind)
-        scores = _log_softmax(states @ self.weights["class"] + self.weights["class_bias"])
-        rows = np.arange(len(words))
-        found = scores[rows, kind].astype(np.float64)
+        order = np.argsort(kind, kind="stable")
+        states, kind, words = states[order], kind[order], words[order]
+        logs, back = _softmax(states @ self.weights["class"] + self.weights["class_bias"], kind)
+        logs = logs.astype(np.float64)
         if gradients is not None:
-            back = np.exp(scores)
-            back[rows, kind] -= 1
             gradients["class"] += states.T @ back
             gradients["class_bias"] += back.sum(axis=0)
-            gradients["states"] = back @ self.weights["class"].T
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(self.classes + 1))
+            of_states = back @ self.weights["class"].T
+        cuts = np.searchsorted(kind, np.arange(self.classes + 1))
         for c in range(self.classes):
-            own = order[cuts[c] : cuts[c + 1]]
-            if not len(own):
+            own = slice(cuts[c], cuts[c + 1])
+            if cuts[c] == cuts[c + 1]:
                 continue
-            scores = _log_softmax(states[own] @ self.weights["word"][c] + self.weights["word_bias"][c])
-            place = words[own] - c * CLASS_WORDS
-            found[own] += scores[np.arange(len(own)), place]
+            found, back = _softmax(states[own] @ self.weights["word"][c] + self.weights["word_bias"][c], words[own] - c * CLASS_WORDS)
+            logs[own] += found
             if gradients is not None:
-                back = np.exp(scores)
-                back[np.arange(len(own)), place] -= 1
                 gradients["word"][c] += states[own].T @ back
                 gradients["word_bias"][c] += back.sum(axis=0)
-                gradients["states"][own] += back @ self.weights["word"][c].T
-        return found
+                of_states[own] += back @ self.weights["word"][c].T
+        back_in_place = np.argsort(order)
+        if gradients is not None:
+            gradients["states"] = of_states[back_in_place]
+        return logs[back_in_place]
 
     def gradients(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Gradients of the mean loss over one window, the state after it, the loss."""
@@ -137,25 +146,32 @@ class GatedModel:
         loss = -self.log_probabilities(before.reshape(-1, self.size), words.ravel(), found).mean()
         outer = found.pop("states").reshape(before.shape)
         size, recurrent, back = self.size, self.weights["state"], np.zeros_like(state)
+        d_inputs, d_states = (np.empty((*words.shape, 3 * size), before.dtype) for _ in range(2))
         for t in range(len(words) - 1, -1, -1):
             gates, new, h_new = kept[t]
             update, reset = gates[:, :size], gates[:, size:]
             d_new = back * (1 - update) * (1 - new**2)
             d_gates = np.concatenate([back * (before[t] - new), d_new * h_new], axis=1) * gates * (1 - gates)
-            d_h = np.concatenate([d_gates, d_new * reset], axis=1)
-            np.add.at(found["input"], words[t], np.concatenate([d_gates, d_new], axis=1))
-            found["state"] += before[t].T @ d_h
-            back = (back * update + d_h @ recurrent.T + outer[t]) * ~starts[t][:, None]
+            d_inputs[t, :, : 2 * size] = d_states[t, :, : 2 * size] = d_gates
+            d_inputs[t, :, 2 * size :], d_states[t, :, 2 * size :] = d_new, d_new * reset
+            back = (back * update + d_states[t] @ recurrent.T + outer[t]) * ~starts[t][:, None]
+        found["state"] += before.reshape(-1, size).T @ d_states.reshape(-1, 3 * size)
+        order = np.argsort(words, axis=None, kind="stable")
+        read, firsts = np.unique(words.ravel()[order], return_index=True)
+        found["input"][read] = np.add.reduceat(d_inputs.reshape(-1, 3 * size)[order], firsts, axis=0)
         return {k: v / words.size for k, v in found.items()}, after, float(loss)
 
-    def fit(self, texts: list[np.ndarray], lanes: int = 32, passes: int = 3, rate: float = 0.01) -> None:
-        """Adam over windows of the texts, laid out in lanes."""
-        if not texts:
-            return
-        words, starts, _ = in_lanes(texts, lanes, self.words)
+    def fit(self, batches: Iterable[list[np.ndarray]], rate: float = 0.01) -> int:
+        """One pass of Adam over all windows of the texts; returns the words read."""
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        step = 0
-        for _ in range(passes):
+        step = n_words = 0
+        for texts in batches:
+            held = sum(map(len, texts))
+            if not held:
+                continue
+            n_words += held
+            # Wide windows are fast, but few words need narrow ones for enough steps.
+            words, starts, _ = in_lanes(texts, min(256, max(32, held // (100 * WINDOW))), self.words)
             state = np.zeros((words.shape[1], self.size), np.float32)
             for t in range(0, len(words), WINDOW):
                 found, state, _ = self.gradients(words[t : t + WINDOW], starts[t : t + WINDOW], state)
@@ -165,6 +181,7 @@ class GatedModel:
                     second[k] += 0.01 * (g**2 - second[k])
                     move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
                     self.weights[k] -= (rate * move).astype(np.float32)
+        return n_words
 
     def score(self, texts: list[np.ndarray], lanes: int = 512) -> np.ndarray:
         """Natural log probability of each text."""
@@ -243,18 +260,46 @@ class Corpus:
                 yield np.append(words, END)
 
 
-def fit_corpus(
-    learnable: DataFrame,
-    vocabulary: int = 2048,
-    frequent_words: int = 1 << 18,
-    fit_texts: int = 600,
-    fit_words: int = 2048,
-) -> tuple[Corpus, DataFrame]:
-    """Counts all words of rows (doc_id, text) and fits the model on about
-    ``fit_texts`` of them, at most ``fit_words`` words of each. Returns what tasks
-    need and the table of all counts (word, n)."""
-    texts = learnable.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counts = texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _train(corpus: Corpus):
+    """One pass over a partition: the weights after it, end to end in numbered rows."""
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = corpus.model
+        n_words = model.fit([corpus.look_up(words)[1] for words in corpus.texts(batch)] for batch in batches)
+        if n_words:
+            flat = np.concatenate([w.ravel() for w in model.weights.values()])
+            rows = [flat[i : i + WEIGHTS_PER_ROW] for i in range(0, len(flat), WEIGHTS_PER_ROW)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(rows)), pa.int32()), pa.array([n_words] * len(rows), pa.int64()), pa.array([x.tobytes() for x in rows])],
+                names=["part", "n_words", "weights"],
+            )
+
+    return train
+
+
+def _mean_weights(key: tuple, rows: pa.Table) -> pa.Table:
+    weights = np.stack([np.frombuffer(w, np.float32) for w in rows["weights"].to_pylist()])
+    mean = np.average(weights, axis=0, weights=rows["n_words"].to_numpy()).astype(np.float32)
+    return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "weights": [mean.tobytes()]})
+
+
+def fit_weights(corpus: Corpus, texts: DataFrame, passes: int = 3) -> None:
+    """Trains the corpus's model on every word of ``texts``, ``passes`` times."""
+    for _ in range(passes):
+        trained = texts.mapInArrow(_train(corpus), "part int, n_words long, weights binary")
+        means = trained.groupBy("part").applyInArrow(_mean_weights, "part int, weights binary").collect()
+        if not means:
+            return
+        flat = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(means, key=lambda r: r["part"])), np.float32)
+        for k, w in corpus.model.weights.items():
+            corpus.model.weights[k], flat = flat[: w.size].reshape(w.shape).copy(), flat[w.size :]
+
+
+def fit_corpus(learnable: DataFrame, vocabulary: int = 2048, frequent_words: int = 1 << 18) -> tuple[Corpus, DataFrame]:
+    """Counts all words of rows (doc_id, text) and fits the model on them. Returns
+    what tasks need and the table of all counts (word, n)."""
+    texts = learnable.select(F.coalesce("text", F.lit("")).alias("text"))
+    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = written(counts, "word-counts")
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     # The least count at which words are frequent, to an eighth of a doubling.
@@ -282,16 +327,7 @@ def fit_corpus(
     numbers[inside:] = model.words
     order = np.argsort(hashes)
     corpus = Corpus(hashes[order], n[order], numbers[order], tokens, distinct, outside, model)
-
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [corpus.look_up(words[:fit_words])[1] for words in corpus.texts(batch)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["words"])
-
-    share = min(1.0, fit_texts / max(1, texts.count()))
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    sample = drawn.mapInArrow(number, "words array<int>").limit(2 * fit_texts).toArrow()["words"]
-    model.fit([np.array(words, np.int32) for words in sample.to_pylist()])
+    fit_weights(corpus, texts)
     return corpus, counts
 
 

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,8 +87,6 @@ def test_sequences_hold_every_token_once(spark):
 
 
 def test_token_counts_equal_whole_text_encoding(spark):
-    import pyarrow as pa
-
     counter = packing.TokenCounter(packing.TokenCounter.read_ranks(packing.default_vocabulary()))
     texts = ["", None, "Hello,  world\n\nagain ", " \t", "a", "don't\r\nstop  ", "éà ü" * 50]
     expected = [len(counter.encoding.encode_ordinary(t or "")) for t in texts]
@@ -154,3 +153,15 @@ def test_scores_do_not_depend_on_neighbours():
     texts = [rng.integers(0, 51, n).astype(np.int32) for n in (1, 3, 200, 40, 41)]
     together = model.score(texts, lanes=2)
     assert np.allclose(together, [model.score([t])[0] for t in texts], rtol=1e-4)
+
+
+def test_recurrent_model_learns_from_every_text_to_its_end(spark):
+    # Each made-up text starts with 2,500 equal words; what follows has a fixed order.
+    tail = ["one", "two", "three", "four"] * 300
+    rows = [(i, " ".join(["same"] * 2500 + tail)) for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    corpus, _ = recurrent_lm.fit_corpus(table)
+    numbers = {w: corpus.look_up(next(recurrent_lm.W.blocks(pa.array([w]))).hashes())[1][0] for w in tail[:4]}
+    ordered = np.array([numbers[w] for w in tail[:200]], np.int32)
+    shuffled = np.random.default_rng(0).permutation(ordered)
+    assert corpus.model.score([ordered])[0] > corpus.model.score([shuffled])[0] + 50
