@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.llm import words as W
-from spendscope.llm.common import read_table
+from spendscope.llm.common import read_table, written
 
 UNKNOWN = "und"
 LONGEST = 32
@@ -181,7 +181,7 @@ def fit_languages(
 
     What is learned from is bounded: the ``most_languages`` most frequent
     labels, about ``texts_per_language`` texts of each, drawn by hash of their
-    id, and the ``words_per_language`` most frequent words of those."""
+    id, and the ``words_per_language`` most frequent words of each language in those."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     totals = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not totals:
@@ -189,12 +189,12 @@ def fit_languages(
     share = F.create_map(*[F.lit(x) for r in totals for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
     words = labelled.where(drawn).select("lang", "text").mapInArrow(_count_words, "lang string, word binary, n long")
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = written(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
+    # Equally frequent words are taken by hash, so none is preferred for its letters.
+    first = [F.desc("n"), F.xxhash64("word"), F.col("word")]
     rows = [
-        r
-        for t in totals
-        for r in words.where(F.col("lang") == t["lang"]).orderBy(F.desc("n"), "word").limit(words_per_language).collect()
-    ] if len(totals) > 8 else words.orderBy(F.desc("n"), "word").limit(words_per_language * len(totals)).collect()
+        r for t in totals for r in words.where(F.col("lang") == t["lang"]).orderBy(*first).limit(words_per_language).collect()
+    ]
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None

@@ -165,3 +165,12 @@ def test_recurrent_model_learns_from_every_text_to_its_end(spark):
     ordered = np.array([numbers[w] for w in tail[:200]], np.int32)
     shuffled = np.random.default_rng(0).permutation(ordered)
     assert corpus.model.score([ordered])[0] > corpus.model.score([shuffled])[0] + 50
+
+
+def test_every_language_keeps_its_own_words(spark):
+    # Made-up words: those of "zz" occur once each, as in a language written without spaces.
+    rows = [(i, " ".join(f"k{i}x{j}" for j in range(40)) * 2, "aa") for i in range(10) for _ in range(2)]
+    rows += [(100 + i, " ".join(f"é{i}ü{j}" for j in range(40)), "zz") for i in range(5)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), words_per_language=100)
+    assert model.languages == ["aa", "zz"]
+    assert model.word_scores(["é7ü7".encode()]).argmax() == 1
