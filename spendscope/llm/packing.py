@@ -1,11 +1,12 @@
 """Packs documents into training sequences of several permitted lengths.
 
-Documents longer than the longest sequence are cut. Pieces are placed longest
-first, each into the open sequence with the least room that still fits it. If
-none fits, a sequence is opened at the length that costs least for the tokens
-it can still receive; at the end every sequence shrinks to the shortest length
-that holds its contents. The cost of a length is that of a transformer's step:
-a linear part and attention's square.
+Documents longer than the longest sequence are cut. Each sequence starts with
+the longest piece left. Every permitted length is then filled on trial, always
+with the longest piece left that still fits, and the one that costs least for
+each token it holds is kept with its contents. So a long sequence is used where
+it wastes less than short ones, and never where a shorter one holds the same.
+The cost of a length is that of a transformer's step: a linear part and
+attention's square.
 
 Pieces are dealt to shards at random and packed shard by shard, so no task
 holds more than about ``pieces_per_shard``; each shard leaves at most a few
@@ -39,34 +40,32 @@ def step_cost(length: int, square_at: int = 16_384) -> float:
     return length + length**2 / square_at
 
 
+def _filling(room: int, waiting: int, places: dict[int, list[int]]) -> list[tuple[int, int]]:
+    """Lengths, and how many pieces of each, that fill ``room`` longest first.
+    Bit n of ``waiting`` is set while ``places`` has pieces of n tokens."""
+    held = []
+    while waiting := waiting & ((1 << room + 1) - 1):
+        length = waiting.bit_length() - 1
+        n = min(len(places[length]), room // length)
+        held.append((length, n))
+        room -= n * length
+        waiting ^= 1 << length
+    return held
+
+
 def best_fit(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES, cost=step_cost) -> list[tuple[int, list[int]]]:
     """(capacity, positions in ``lengths``) of each sequence."""
-    capacities = tuple(sorted(capacities))
-    left = sum(lengths)
-    rooms: dict[int, list[int]] = {}
-    open_rooms = 0  # Bit r is set while some sequence has room for r tokens.
-    sequences: list[list[int]] = []
-    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        length = lengths[i]
-        fitting = open_rooms >> length
-        if fitting:
-            room = length + (fitting & -fitting).bit_length() - 1
-            sequence = rooms[room].pop()
-            if not rooms[room]:
-                open_rooms ^= 1 << room
-        else:
-            room = min(
-                (c for c in capacities if c >= length), key=lambda c: (cost(c) / min(c, left), c)
-            )
-            sequence = len(sequences)
-            sequences.append([])
-        sequences[sequence].append(i)
-        left -= length
-        if room > length:
-            rooms.setdefault(room - length, []).append(sequence)
-            open_rooms |= 1 << (room - length)
-    used = [sum(lengths[i] for i in s) for s in sequences]
-    return [(next(c for c in capacities if c >= n), s) for n, s in zip(used, sequences, strict=True)]
+    places: dict[int, list[int]] = {}
+    for i in range(len(lengths) - 1, -1, -1):
+        places.setdefault(lengths[i], []).append(i)
+    waiting = sum(1 << length for length in places)
+    sequences = []
+    while waiting:
+        trials = [(c, _filling(c, waiting, places)) for c in sorted(capacities) if c >= waiting.bit_length() - 1]
+        capacity, held = min(trials, key=lambda t: cost(t[0]) / sum(length * n for length, n in t[1]))
+        sequences.append((capacity, [places[length].pop() for length, n in held for _ in range(n)]))
+        waiting ^= sum(1 << length for length, _ in held if not places[length])
+    return sequences
 
 
 def _token_counts(ranks: dict[bytes, int]):

@@ -174,3 +174,11 @@ def test_every_language_keeps_its_own_words(spark):
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), words_per_language=100)
     assert model.languages == ["aa", "zz"]
     assert model.word_scores(["é7ü7".encode()]).argmax() == 1
+
+
+def test_sequence_length_follows_what_it_can_hold():
+    # Three pieces of 1,100 tokens share a long sequence; one that is left over gets a shorter one.
+    packed = packing.best_fit([1100] * 7)
+    assert sorted((c, len(s)) for c, s in packed) == [(2048, 1), (4096, 3), (4096, 3)]
+    assert packing.best_fit([500, 500, 12, 12]) == [(512, [0, 2]), (512, [1, 3])]
+    assert [c for c, _ in packing.best_fit([300, 300, 300])] == [1024]
