@@ -1,11 +1,12 @@
 """Finds credentials in text, with DataFrame functions only.
 
 Three patterns stand on their own: an assignment to a password-like name, a
-cloud access key and a long hexadecimal string. Three more are weak and would
-flag harmless text alone: a login name, a random-looking string and an address.
-Those are reported only where complementary parts of one credential lie close
-together in one scope (a block of text without a blank line): a random-looking
-string near an identifier, and an identifier or address near a secret.
+cloud access key and a long hexadecimal string. Four more are weak and would
+flag harmless text alone: a login name, a random-looking string, an address and
+a short value assigned to a password-like name. Those are reported only where
+complementary parts of one credential lie close together in one scope (a block
+of text without a blank line): a random-looking string near an identifier, a
+short password near an identifier or address, and either of those near a secret.
 
 Each pattern's matches leave the scan as one small row per document; positions
 are running sums over those rows, and the parts are linked by an interval join
@@ -43,9 +44,19 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BASE = KINDS[:3]
+# Assigned values too short to stand on their own; found by the pattern of "assign".
+SHORT = "short"
+NAMES = [*KINDS, SHORT]
 BLANK_LINE = "\n\n"
 
 
+def _looks_random(value: Column) -> Column:
+    """Digits among letters of both cases, or among letters alone without the
+    marks that join words in paths and titles."""
+    both_cases = value.rlike("[a-z]") & value.rlike("[A-Z]")
+    return value.rlike("[0-9]") & (both_cases | (value.rlike("[A-Za-z]") & ~value.rlike("[^A-Za-z0-9]")))
+
+
 def _matches(kind: str) -> Column:
     """Matches of a pattern, each with the length of the text since the one
     before and the number of blank lines in that text."""
@@ -68,7 +79,7 @@ def _matches(kind: str) -> Column:
             gap["breaks"].alias("breaks"),
             F.length(match["whole"]).alias("length"),
             F.length(match["value"]).alias("value_length"),
-            (match["value"].rlike("[0-9]") & match["value"].rlike("[a-z]") & match["value"].rlike("[A-Z]")).alias("mixed"),
+            _looks_random(match["value"]).alias("mixed"),
         ),
     )
     # The last gap has no match after it.
@@ -76,7 +87,8 @@ def _matches(kind: str) -> Column:
 
 
 def _spans(scanned: DataFrame) -> DataFrame:
-    """One row per match that is long enough: kind, scope, start and end."""
+    """One row per match that is long enough, or short but assigned: kind, scope,
+    start and end."""
 
     def numbered(n: int, kind: str) -> Column:
         found = F.coalesce(F.col(kind), F.array().cast(scanned.schema[kind].dataType))
@@ -87,19 +99,20 @@ def _spans(scanned: DataFrame) -> DataFrame:
     rows = scanned.select("id", "version", *KINDS).distinct().select("id", "version", F.inline(matches))
     end = F.sum(F.col("m.gap") + F.col("m.length")).over(before)
     least = F.element_at(F.array(*[F.lit(PATTERNS[k][2]) for k in KINDS]), F.col("kind") + 1)
+    short = (F.col("kind") == KINDS.index("assign")) & (F.col("m.value_length") < least)
     return (
         rows.select(
             "id",
             "version",
-            "kind",
+            F.when(short, F.lit(NAMES.index(SHORT))).otherwise(F.col("kind")).alias("kind"),
             F.sum("m.breaks").over(before).alias("scope"),
             (end - F.col("m.length")).alias("start"),
             end.alias("end"),
-            F.col("m.value_length").alias("value_length"),
+            (short | (F.col("m.value_length") >= least)).alias("long_enough"),
             F.col("m.mixed").alias("mixed"),
         )
-        .where((F.col("value_length") >= least) & ((F.col("kind") != KINDS.index("random")) | F.col("mixed")))
-        .drop("value_length", "mixed")
+        .where(F.col("long_enough") & ((F.col("kind") != KINDS.index("random")) | F.col("mixed")))
+        .drop("long_enough", "mixed")
     )
 
 
@@ -136,14 +149,15 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
         "secret-matches",
     )
     spans = written(_spans(scanned), "secret-spans")
-    of = lambda *kinds: spans.where(F.col("kind").isin([KINDS.index(k) for k in kinds]))
+    of = lambda *kinds: spans.where(F.col("kind").isin([NAMES.index(k) for k in kinds]))
     # Weak parts inside a finding that stands on its own say nothing new.
     weak = lambda kind: _near(of(kind), of(*BASE), 0, "left_anti")
     random = _near(weak("random"), of("access", "identifier"), reach)
-    secrets = of("assign").unionByName(_near(of("hex"), of("access", "identifier"), reach)).unionByName(random)
-    linked = _near(weak("identifier").unionByName(weak("endpoint")), secrets, reach)
-    reported = of(*BASE).unionByName(random).unionByName(linked)
-    names = F.array(*[F.lit(k) for k in KINDS])
+    partners = weak("identifier").unionByName(weak("endpoint"))
+    weak_secrets = random.unionByName(_near(weak(SHORT), partners, reach))
+    secrets = of("assign").unionByName(_near(of("hex"), of("access", "identifier"), reach)).unionByName(weak_secrets)
+    reported = of(*BASE).unionByName(weak_secrets).unionByName(_near(partners, secrets, reach))
+    names = F.array(*[F.lit(k) for k in NAMES])
     span = F.struct("start", "kind", F.element_at(names, F.col("kind") + 1).alias("name"), "end")
     by_document = reported.groupBy("id", "version").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     none = F.array().cast(by_document.schema["spans"].dataType)

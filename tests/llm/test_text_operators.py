@@ -209,3 +209,23 @@ def test_empty_tables_give_no_rows(spark, docs, operator):
 def test_empty_tables_have_no_links_or_secrets(docs):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_short_passwords_count_near_their_login_or_address(spark):
+    # The credentials are made up for this test.
+    plain = "k3v9x1m7q2" * 2
+    rows = [
+        (1, "user: admin\npassword: hunter2\ndb://host/x"),
+        (2, "password: hunter2 and nothing else"),
+        (3, "user: admin\n\npassword: hunter2"),
+        (4, f"login = robot\nvalue {plain}"),
+        (5, f"value {plain} alone"),
+    ]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [(s["name"], rows[r["doc_id"] - 1][1][s["start"] : s["end"]]) for s in r["spans"]] for r in found} == {
+        1: [("identifier", "user: admin"), ("short", "password: hunter2"), ("endpoint", "db://host/x")],
+        2: [],
+        3: [],
+        4: [("identifier", "login = robot"), ("random", plain)],
+        5: [],
+    }
