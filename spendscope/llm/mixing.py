@@ -4,7 +4,10 @@ Words are counted per source, language and topic. Iterative proportional
 fitting then rakes those counts: factors for sources, languages and topics are
 adjusted in turn until the weighted counts have all three sets of target
 shares. A document is kept with a probability proportional to its cell's
-weight, decided by a hash of the document, so a rerun keeps the same ones.
+weight, decided by a hash of the document, so a rerun keeps the same ones. Where
+that would pass 1, such cells are kept whole and the others are fitted again, so
+that the sample itself has the target shares. A category with fewer words than
+its target is kept whole and reported as a warning.
 
 Targets are tempered shares: a category that holds the share s of all words is
 to hold s ** exponent, scaled to add up to one. Sources may be many, so their
@@ -19,6 +22,7 @@ together; other columns are passed on by ``sample_mixture`` and else ignored.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -139,6 +143,86 @@ def _scale_for(cells: DataFrame, keep_share: float) -> float:
     return high
 
 
+def _reachable(totals: np.ndarray, exponent: float, kept: float) -> np.ndarray:
+    """Words wanted of each category, ``kept`` together and never more than it has."""
+    shares, low, high = _tempered(totals, exponent), 0.0, float(totals.sum())
+    high /= shares.min()
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.minimum(totals, shares * middle).sum() < kept else (low, middle)
+    return np.minimum(totals, shares * high)
+
+
+def _step(wanted: np.ndarray, full: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Factor for the cells that aren't full; the full ones can't grow."""
+    some = free > 1e-9 * wanted
+    return np.clip(np.where(some, (wanted - full) / np.where(some, free, 1), wanted / np.maximum(full, 1e-9)), 0.25, 4)
+
+
+def fit_probabilities(
+    weighted: DataFrame, exponents: tuple[float, float, float], keep_share: float, rounds: int = 30, tolerance: float = 2e-3
+) -> DataFrame:
+    """Adds ``probability`` to the result of ``rake``: at most 1, and such that the
+    words expected to stay have the target shares as far as there are words."""
+    grand = float(weighted.agg(F.sum("total")).first()[0])
+    wanted = F.pow(F.sum("total") / grand, F.lit(exponents[0])) * grand
+    sources = weighted.groupBy("source").agg(F.sum("total").alias("total"), (wanted / F.sum("total")).alias("weight"))
+    level = _scale_for(sources, keep_share)
+    reach = F.col("weight") * level
+    kept, short = sources.agg(F.sum(F.least(F.lit(1.0), reach) * F.col("total")), F.count_if(reach > 1)).first()
+
+    def fit_source(key: tuple, cells: pa.Table) -> pa.Table:
+        total, factor = cells["total"].to_numpy().astype(float), cells["factor"].to_numpy()
+        target = min(total.sum(), (total.sum() / grand) ** exponents[0] * grand * level)
+        order = np.argsort(-factor, kind="stable")
+        t, f = total[order], factor[order]
+        # The scale if the cells before each one are full, and where that holds.
+        scales = (target - np.cumsum(t) + t) / np.cumsum((f * t)[::-1])[::-1]
+        fits = np.flatnonzero(scales * f <= 1)
+        found = np.minimum(1, factor * scales[fits[0]]) if len(fits) else np.ones(len(factor))
+        return cells.drop_columns(["factor"]).append_column("probability", pa.array(found))
+
+    table = weighted.groupBy("lang", "topic").agg(F.sum("total").alias("total")).collect()
+    langs, topics = sorted({r["lang"] for r in table}), sorted({r["topic"] for r in table})
+
+    def by_cell(rows: list, column: str) -> np.ndarray:
+        found = np.zeros((len(langs), len(topics)))
+        for r in rows:
+            found[langs.index(r["lang"]), topics.index(r["topic"])] = r[column]
+        return found
+
+    totals = by_cell(table, "total")
+    of_langs, of_topics = (_reachable(totals.sum(axis=1 - k), exponents[1 + k], kept) for k in range(2))
+    by_lang, by_topic = np.ones(len(langs)), np.ones(len(topics))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in weighted.schema) + ", probability double"
+    is_full = F.col("probability") >= 1
+    for _ in range(rounds):
+        factor = F.col("weight") * _factor("lang", langs, by_lang) * _factor("topic", topics, by_topic)
+        fitted = weighted.withColumn("factor", factor).groupBy("source").applyInArrow(fit_source, schema)
+        stay = F.col("total") * F.col("probability")
+        held = fitted.groupBy("lang", "topic").agg(
+            F.sum(F.when(is_full, stay).otherwise(0.0)).alias("full"), F.sum(F.when(is_full, 0.0).otherwise(stay)).alias("free")
+        ).collect()
+        full, free = by_cell(held, "full"), by_cell(held, "free")
+        off_langs = np.abs((full + free).sum(axis=1) / of_langs - 1)
+        off_topics = np.abs((full + free).sum(axis=0) / of_topics - 1)
+        if max(off_langs.max(), off_topics.max()) <= tolerance:
+            break
+        lang_step, topic_step = np.ones(len(langs)), np.ones(len(topics))
+        for _ in range(20):
+            lang_step = _step(of_langs, full.sum(axis=1), free @ topic_step)
+            topic_step = _step(of_topics, full.sum(axis=0), free.T @ lang_step)
+        by_lang, by_topic = by_lang * lang_step, by_topic * topic_step
+    missed = [str(n) for names, off, wanted, has in (
+        (langs, off_langs, of_langs, totals.sum(axis=1)), (topics, off_topics, of_topics, totals.sum(axis=0))
+    ) for n, o, w, h in zip(names, off, wanted, has, strict=True) if o > tolerance or w >= h]
+    if short or missed:
+        logging.getLogger(__name__).warning(
+            "targets out of reach: %d sources; languages and topics: %s", short, ", ".join(missed) or "none"
+        )
+    return fitted
+
+
 def mixture(
     docs: DataFrame,
     exponents: tuple[float, float, float] = (0.7, 0.7, 0.7),
@@ -169,11 +253,14 @@ def mixture(
         found.groupBy("source", "lang", "topic").agg(F.sum(F.greatest("n_words", F.lit(1))).alias("total")), "mixture-cells"
     )
     weighted = written(rake(cells, exponents), "mixture-weights")
-    probability = F.least(F.lit(1.0), F.col("weight") * _scale_for(weighted, keep_share))
+    scale = _scale_for(weighted, keep_share)
+    if weighted.agg(F.max("weight")).first()[0] * scale > 1:
+        weighted = written(fit_probabilities(weighted, exponents, keep_share), "mixture-probabilities")
+    else:
+        weighted = weighted.withColumn("probability", F.col("weight") * scale)
     drawn = F.pmod(F.xxhash64("doc_id", "version", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
     return (
         spread_join(found, weighted.drop("total"), ["source", "lang", "topic"], F.struct("doc_id", "version"))
-        .withColumn("probability", probability)
         .withColumn("kept", drawn < F.col("probability"))
     )
 

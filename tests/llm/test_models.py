@@ -182,3 +182,19 @@ def test_sequence_length_follows_what_it_can_hold():
     assert sorted((c, len(s)) for c, s in packed) == [(2048, 1), (4096, 3), (4096, 3)]
     assert packing.best_fit([500, 500, 12, 12]) == [(512, [0, 2]), (512, [1, 3])]
     assert [c for c, _ in packing.best_fit([300, 300, 300])] == [1024]
+
+
+def test_sampled_words_reach_the_targets_of_uneven_sources(spark):
+    sizes = {"s0": 1500, **{f"s{i}": 1 + 900 // i for i in range(1, 30)}}
+    names = [s for s, n in sizes.items() for _ in range(n)]
+    rows = [(i, f"w{i} " * 50, "rare" if i % 40 == 0 else "common", s) for i, s in enumerate(names)]
+    found = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), topics=1).toPandas()
+    for words, precision in ((found["n_words"] * found["probability"], 0.01), (found["n_words"] * found["kept"], 0.2)):
+        for name in ("source", "lang"):
+            totals, held = found.groupby(name)["n_words"].sum(), words.groupby(found[name]).sum()
+            # Equal for all categories, except that one kept whole can't have more.
+            level = held / totals**0.7
+            large = level[totals > 5000]
+            partly = large[found.groupby(name)["probability"].mean() < 0.999]
+            assert partly.max() <= partly.min() * (1 + precision)
+            assert large.max() <= partly.max() * (1 + precision)
