@@ -237,10 +237,13 @@ def _decode(tokens: list[bytes]):
     return decode
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The token ``ids`` of each document's whole text."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_encode(Vocabulary.read(vocabulary or default_vocabulary())), "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(_encode(Vocabulary.read(vocabulary or default_vocabulary())), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -253,7 +256,10 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
 def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Encodes every document and decodes it again: the number of tokens, and
     SHA-256 digests of the comma-separated ids and of the decoded text."""
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    table = Vocabulary.read(vocabulary or default_vocabulary())
+    encode, decode = _encode(table), _decode(table.tokens)
+    # One Python worker does both, a block of texts at a time.
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, text string").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

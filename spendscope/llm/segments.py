@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from spendscope.llm.words import text_buffers
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 
 # White space beyond ASCII, by the number of its bytes in UTF-8.
 WIDE_SPACES = {2: (0x85, 0xA0), 3: (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)}
