@@ -13,7 +13,7 @@ distinct segment of a block of texts.
 
 How many documents link a pair of ids is counted over the whole corpus. Blocks send
 the pairs they hold, each with its number of documents, to the pairs' owners as
-sorted, compressed lists. Owners add them up and answer with the totals, so a pair
+compressed lists. Owners add them up and answer with the totals, so a pair
 that stands in every document is one entry per block. What is kept per block fits
 its texts; only the highest count of each id of the first vocabulary, as many
 numbers as that has tokens, is known to every task.
@@ -44,6 +44,7 @@ from spendscope.llm.common import read_table, written
 from spendscope.llm.segments import SegmentBlock, segment_blocks, spread, taken, text_of
 from spendscope.llm.sparse_rows import SparseRows
 
+BLOCK_BYTES = 1 << 22
 PAIRS_PER_OWNER = 4_000_000
 OF_TEXT = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -179,16 +180,15 @@ class Aligner:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers as compressed bytes; ascending ones become small."""
-    steps = np.diff(numbers.astype(np.int64), prepend=np.int64(0))
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers as compressed bytes, all first bytes before all second ones."""
+    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
     n = int.from_bytes(data[:8], "little")
     planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=n, codec="zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel())
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
 
 
 def _behind_space(texts: pa.Array) -> pa.Array:
@@ -239,7 +239,7 @@ def _aligned_blocks(
 ) -> Iterator[tuple[SegmentBlock, Aligned, np.ndarray, list[memoryview]]]:
     """Blocks of texts with their aligned segments, which texts have tokens, and
     each text's groups."""
-    for block in segment_blocks(_behind_space(texts)):
+    for block in segment_blocks(_behind_space(texts), BLOCK_BYTES):
         found = aligner.align(block.distinct)
         whole = (block.per_text(~found.usable) == 0) & (np.diff(block.first) > 0)
         offsets, groups = taken(found.groups, block.codes)
