@@ -80,9 +80,10 @@ def white_space(data: np.ndarray) -> np.ndarray:
     return white
 
 
-def segment_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[SegmentBlock]:
+def segment_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, behind_space: bool = False) -> Iterator[SegmentBlock]:
     """Cut a text column, a block of whole texts at a time; null counts as empty.
-    A text longer than ``block_bytes`` makes a block of its own."""
+    A text longer than ``block_bytes`` makes a block of its own. ``behind_space``
+    puts a space before every text that isn't empty."""
     if not len(texts):
         return
     offsets, data = text_buffers(texts)
@@ -92,6 +93,10 @@ def segment_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[
         end = min(max(end, row + 1), len(texts))
         part = data[offsets[row] : offsets[end]]
         bounds = offsets[row : end + 1] - offsets[row]
+        if behind_space:
+            some = bounds[1:] > bounds[:-1]
+            part = np.insert(part, bounds[:-1][some], 0x20)
+            bounds = bounds + np.concatenate([[0], np.cumsum(some)])
         solid = ~white_space(part)
         cut = np.zeros(len(part) + 1, dtype=bool)
         cut[1:-2] = (part[1:-1] == 0x20) & solid[:-2] & solid[2:]

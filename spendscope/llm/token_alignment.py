@@ -32,7 +32,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -191,13 +190,6 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
 
 
-def _behind_space(texts: pa.Array) -> pa.Array:
-    """Each text behind a space; null and empty ones stay empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    space = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " ").cast(pa.large_string())
-    return pc.binary_join_element_wise(space, texts, pa.scalar("", pa.large_string()))
-
-
 def _documents_per_pair(block: SegmentBlock, aligned: Aligned, whole: np.ndarray) -> np.ndarray:
     """In how many texts of the block each pair of ids is linked."""
     documents = np.zeros(len(aligned.pairs), dtype=np.int64)
@@ -239,7 +231,7 @@ def _aligned_blocks(
 ) -> Iterator[tuple[SegmentBlock, Aligned, np.ndarray, list[memoryview]]]:
     """Blocks of texts with their aligned segments, which texts have tokens, and
     each text's groups."""
-    for block in segment_blocks(_behind_space(texts), BLOCK_BYTES):
+    for block in segment_blocks(texts, BLOCK_BYTES, behind_space=True):
         found = aligner.align(block.distinct)
         whole = (block.per_text(~found.usable) == 0) & (np.diff(block.first) > 0)
         offsets, groups = taken(found.groups, block.codes)
