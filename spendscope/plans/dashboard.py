@@ -24,7 +24,8 @@ def dashboard_from_store(
     latest day and refresh time. Reads both tiers, the budget file and the stamp;
     fails on an empty store and on a budget file without its columns. Budget
     lines without an amount count as 0."""
-    fact = store.reporting_table()
+    snapshot = store.snapshot()
+    fact = snapshot.reporting_table()
     budget = read_budget_csv(store.spark, budget_csv).na.fill(0, ["partner_cost_usd", "partner_cost_local"])
     periods = P.reporting_periods(cfg.as_of)
     lo, hi = P.covering_range(periods)
@@ -52,7 +53,7 @@ def dashboard_from_store(
         "achievement",
     )
     latest = fact.agg(F.date_format(F.max("local_date"), "yyyy-MM-dd").alias("latest")).scalar()
-    updated_at = (store.stamp() or {}).get("last_updated") or labels.EM_DASH
+    updated_at = (snapshot.state.stamp or {}).get("last_updated") or labels.EM_DASH
     return period_panel.unionByName(month_panel).select(
         "*", latest.alias("latest_data_date"), F.lit(updated_at).alias("updated_at")
     )

@@ -3,22 +3,17 @@
 The source is a landing folder to which loads append Parquet files; it is
 read with the declared hourly schema. Every job runs with a checkpoint, so a
 restart resumes after the last committed micro-batch. Sinks are written in
-``foreachBatch`` in ways that make a replayed batch harmless:
+``foreachBatch`` to folders that belong to the batch, so a replayed batch
+rewrites its own output.
 
-* keyed tables replace rows by key (``KeyedTable.merge``), so re-applying a
-  batch's updates changes nothing;
-* append-style outputs are written to a folder named by the batch id with
-  overwrite, so a replayed batch rewrites its own folder.
-
-No watermark is set: late rows of any age must still update their day, so
-aggregation state is kept for every group (the RocksDB state store keeps it
-on disk rather than in executor memory).
+No watermark is set, as late rows of any age must still update their day. Sums
+by day or hour therefore need no streaming state: each batch stores its own
+(``PartialSums``), and reading adds them up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +22,6 @@ from pyspark.sql import types as T
 
 from spendscope import schemas
 from spendscope.config import ReportConfig
-from spendscope.functions import dates
 from spendscope.operators import fact as fact_ops
 from spendscope.operators import periods as P
 from spendscope.operators.dimensions import Lookups
@@ -36,6 +30,7 @@ from spendscope.plans.quality import hourly_outcome
 from spendscope.plans.reports import money_sum
 from spendscope.sources.store import FactStore
 from spendscope.sources.tables import is_missing_path
+from spendscope.streaming.partials import PartialSums
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -88,59 +83,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """Rows unique by ``keys``, partitioned by the month of ``month_of``.
-
-    ``merge`` replaces the rows whose key (NULL equal to NULL) appears in the
-    update and keeps the others; only the months the update touches are
-    rewritten, via a staging folder and dynamic partition overwrite.
-    """
-
-    spark: SparkSession
-    path: str
-    keys: tuple[str, ...]
-    month_of: str
-    schema: T.StructType
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("part_month", T.DateType())])
-
-    def read(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.data_path, self.stored_schema)
-        return self.spark.createDataFrame([], self.schema) if df is None else df.select(*self.schema.fieldNames())
-
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        part = F.trunc(F.to_date(F.col(self.month_of)), "month")
-        updates = updates.select(*self.schema.fieldNames()).withColumn("part_month", part)
-        touched = [r[0] for r in updates.select("part_month").distinct().collect()]
-        if not touched:
-            return
-        stored = _read_or_none(self.spark, self.data_path, self.stored_schema)
-        u = updates.select(*[F.col(k).alias(f"update_{k}") for k in self.keys])
-        merged = updates
-        if stored is not None:
-            current = stored.where(F.col("part_month").isin(touched))
-            cond = [current[k].eqNullSafe(u[f"update_{k}"]) for k in self.keys]
-            merged = current.join(u, cond, "left_anti").unionByName(updates)
-        staged = f"{self.path}/_staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("part_month").parquet(staged)
-        (
-            self.spark.read.schema(self.stored_schema)
-            .parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part_month")
-            .parquet(self.data_path)
-        )
-
-
-# Daily fact kept current by a streaming aggregation ---------------------
+# Daily fact kept current by partial sums ----------------------------------
 
 DAILY_GROUP_SCHEMA = T.StructType(
     [
@@ -158,82 +101,48 @@ DAILY_GROUP_SCHEMA = T.StructType(
 )
 
 
-def daily_group_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, fact_ops.FACT_KEYS, "local_date", DAILY_GROUP_SCHEMA)
+def daily_group_table(spark: SparkSession, path: str) -> PartialSums:
+    return PartialSums(spark, path, fact_ops.FACT_KEYS, "local_date", DAILY_GROUP_SCHEMA)
+
+
+def _daily_sums(batch: DataFrame, lookups: Lookups, cfg: ReportConfig) -> DataFrame:
+    kept = fact_ops.extract_hourly(batch, cfg, cfg.history_start, cfg.history_end)
+    return fact_ops.daily_rollup(kept, lookups, cfg)
 
 
 def stream_daily_groups(
-    hourly: DataFrame, lookups: Lookups, cfg: ReportConfig, table: KeyedTable, checkpoint: str
+    hourly: DataFrame, lookups: Lookups, cfg: ReportConfig, table: PartialSums, checkpoint: str
 ) -> None:
-    """Sum arriving rows of the reported partners and range into daily groups
-    (state kept per group, no watermark) and merge every updated group into
-    ``table``."""
-    kept = fact_ops.extract_hourly(hourly, cfg, cfg.history_start, cfg.history_end)
-    groups = fact_ops.daily_rollup(kept, lookups, cfg)
-    writer = groups.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
+    """Add arriving rows of the reported partners and range to the daily groups
+    of ``table``."""
+    writer = hourly.writeStream.foreachBatch(lambda df, batch_id: table.add(_daily_sums(df, lookups, cfg), batch_id))
     run_until_caught_up(writer, checkpoint, hourly.sparkSession)
 
 
-def daily_fact_from_groups(table: KeyedTable, lookups: Lookups, cfg: ReportConfig) -> DataFrame:
+def daily_fact_from_groups(table: PartialSums, lookups: Lookups, cfg: ReportConfig) -> DataFrame:
     """The daily fact over the stored groups, names and labels attached on read."""
     return fact_ops.label_daily(table.read(), lookups, cfg)
 
 
-# Store upsert: rebuild touched days from every row seen so far ---------------
+# Store upsert: rebuild touched days from the sums of every batch so far -------
 
 
 def upsert_touched_days(
-    batch: DataFrame,
-    batch_id: int,
-    lookups: Lookups,
-    cfg: ReportConfig,
-    store: FactStore,
-    seen_path: str,
+    batch: DataFrame, batch_id: int, lookups: Lookups, cfg: ReportConfig, store: FactStore, groups: PartialSums
 ) -> None:
-    """Archive the batch's kept rows, rebuild every local day they touch from
-    all archived rows of that day, and replace those days in the store."""
-    kept = with_local_date(fact_ops.extract_hourly(batch, cfg, cfg.history_start, cfg.history_end), cfg)
-    days = [r[0] for r in kept.select("local_date").distinct().collect()]
-    if not days:
-        return
-    (
-        kept.withColumn("part_month", F.trunc("local_date", "month"))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part_month", "batch_id")
-        .parquet(seen_path)
-    )
-    seen_schema = T.StructType(
-        schemas.HOURLY.fields
-        + [
-            T.StructField("local_date", T.DateType()),
-            T.StructField("part_month", T.DateType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
-    months = sorted({d.replace(day=1) for d in days})
-    seen = (
-        spark_of(batch)
-        .read.schema(seen_schema)
-        .parquet(seen_path)
-        .where(F.col("part_month").isin([dates.date_lit(m) for m in months]))
-        .where(F.col("local_date").isin([dates.date_lit(d) for d in days]))
-        .select(*schemas.HOURLY.fieldNames())
-    )
-    rebuilt = fact_ops.label_daily(fact_ops.daily_rollup(seen, lookups, cfg), lookups, cfg)
-    store.replace_days(rebuilt, set(days))
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    """Add the batch to the daily groups and replace every local day it touches in
+    the store by that day's groups. All of a batch's days change at once."""
+    added = groups.add(_daily_sums(batch, lookups, cfg), batch_id)
+    days = {r[0] for r in added.select("local_date").distinct().collect()}
+    if days:
+        store.replace_days(fact_ops.label_daily(groups.read(days), lookups, cfg), days)
 
 
 def stream_upsert_store(
-    hourly: DataFrame, lookups: Lookups, cfg: ReportConfig, store: FactStore, seen_path: str, checkpoint: str
+    hourly: DataFrame, lookups: Lookups, cfg: ReportConfig, store: FactStore, groups: PartialSums, checkpoint: str
 ) -> None:
     writer = hourly.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_touched_days(df, batch_id, lookups, cfg, store, seen_path)
+        lambda df, batch_id: upsert_touched_days(df, batch_id, lookups, cfg, store, groups)
     )
     run_until_caught_up(writer, checkpoint, hourly.sparkSession)
 
@@ -288,20 +197,23 @@ PARTNER_HOUR_SCHEMA = T.StructType(
 )
 
 
-def stream_partner_hours(hourly: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+def stream_partner_hours(hourly: DataFrame, table: PartialSums, checkpoint: str) -> None:
     """Running rows, spend and impressions per partner and delivery hour; a
     late row updates its hour however late it is."""
-    per_hour = hourly.groupBy("partner_id", "report_hour_utc").agg(
-        F.count(F.lit(1)).alias("rows"),
-        money_sum("partner_cost_usd").alias("partner_cost_usd"),
-        F.coalesce(F.sum("impression_count"), F.lit(0)).cast("bigint").alias("impression_count"),
-    )
-    writer = per_hour.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
-    run_until_caught_up(writer, checkpoint, hourly.sparkSession)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_hour = batch.groupBy("partner_id", "report_hour_utc").agg(
+            F.count(F.lit(1)).alias("rows"),
+            money_sum("partner_cost_usd").alias("partner_cost_usd"),
+            F.coalesce(F.sum("impression_count"), F.lit(0)).cast("bigint").alias("impression_count"),
+        )
+        table.add(per_hour, batch_id)
+
+    run_until_caught_up(hourly.writeStream.foreachBatch(add), checkpoint, hourly.sparkSession)
 
 
-def partner_hour_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ("partner_id", "report_hour_utc"), "report_hour_utc", PARTNER_HOUR_SCHEMA)
+def partner_hour_table(spark: SparkSession, path: str) -> PartialSums:
+    return PartialSums(spark, path, ("partner_id", "report_hour_utc"), "report_hour_utc", PARTNER_HOUR_SCHEMA)
 
 
 # Validation with quarantine -------------------------------------------------
