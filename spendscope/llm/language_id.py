@@ -24,6 +24,7 @@ from itertools import tee
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +97,7 @@ def _letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(len(words), width), lengths
 
 
-def _chunks(words: list[bytes], size: int = 20_000) -> list[np.ndarray]:
+def _chunks(words: list[bytes], size: int = 5_000) -> list[np.ndarray]:
     """Positions of the words, shortest first, in chunks whose tables stay small."""
     order = np.argsort([len(w) for w in words], kind="stable")
     return np.array_split(order, -(-len(words) // size)) if words else []
@@ -258,21 +259,25 @@ def is_held_out() -> Column:
 
 
 def drop_unidentified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts whose language can't be told, in one pass."""
+    """``docs`` without texts whose language can't be told, in one pass. With no
+    labelled text to learn languages from, every text that holds a letter stays."""
+    has_letter = F.coalesce("text", F.lit("")).rlike(r"\p{L}")
     model = fit_languages(docs.where(~is_held_out()).select("doc_id", "text", "lang"))
     if model is None:
-        return docs.limit(0)
+        return docs.where(has_letter)
+
+    def text_only(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text = pc.fill_null(pc.struct_field(batch["row"], "text"), "")
+        return pa.RecordBatch.from_arrays([text, batch["has_letter"]], names=["text", "has_letter"])
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole, texts = tee(batches)
-        found = _predict(model)(batch.select(["text", "has_letter"]) for batch in texts)
-        for batch, languages in zip(whole, found, strict=True):
+        for batch, languages in zip(whole, _predict(model)(map(text_only, texts)), strict=True):
             sure = languages["score"].to_numpy() >= least_score
             known = batch["has_letter"].to_numpy(zero_copy_only=False)
             yield batch.select(["row"]).filter(pa.array(sure & known))
 
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), text.rlike(r"\p{L}").alias("has_letter"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), has_letter.alias("has_letter"))
     return rows.mapInArrow(keep, T.StructType([T.StructField("row", docs.schema)])).select("row.*")
 
 
