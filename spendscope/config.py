@@ -112,8 +112,9 @@ class ReportConfig:
 
     ``history_start``/``history_end`` bound the stored daily fact (local days,
     both included); ``as_of`` is the reporting day for period KPIs.
-    ``market_type`` optionally maps (marketplace_name, deal_id) columns to a
-    market-type column; without it the fact's market type is NULL.
+    ``market_type`` is an optional rule on marketplace name and deal id: a
+    Python function of the two columns, or the name of an SQL function that the
+    session knows. Without it the fact's market type is NULL.
     """
 
     partners: tuple[str, ...] = REPORTED_PARTNERS
@@ -125,7 +126,7 @@ class ReportConfig:
         default_factory=lambda: MediaRules(AD_GROUP_NAME_RULES, CAMPAIGN_NAME_RULES, CAMPAIGN_ID_RULES)
     )
     channel: ChannelRules = field(default_factory=lambda: ChannelRules(STREAMING_MEDIA, CHANNEL_CODES))
-    market_type: Callable[[Column, Column], Column] | None = None
+    market_type: Callable[[Column, Column], Column] | str | None = None
 
     def with_(self, **changes) -> ReportConfig:
         return replace(self, **changes)

@@ -76,10 +76,14 @@ def measure_sums() -> list[Column]:
     return out
 
 
-def market_type_column(cfg: ReportConfig) -> Column:
+def market_type_column(cfg: ReportConfig, deal_id: str = "deal_id") -> Column:
+    """The market type by the configured rule; a named SQL function that doesn't
+    exist fails the job."""
     if cfg.market_type is None:
         return F.lit(None).cast("string")
-    return cfg.market_type(F.col("marketplace_name"), F.col("deal_id")).cast("string")
+    columns = F.col("marketplace_name"), F.col(deal_id)
+    typed = F.call_function(cfg.market_type, *columns) if isinstance(cfg.market_type, str) else cfg.market_type(*columns)
+    return typed.cast("string")
 
 
 @lru_cache(maxsize=16)

@@ -4,8 +4,9 @@ pacing against a campaign's own budget, growth drivers and peer comparison."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscope.config import DEFAULT_CONFIG, ReportConfig
@@ -166,6 +167,72 @@ def campaign_budget_pacing(spark: SparkSession, data_dir: str, cfg: ReportConfig
     )
 
 
+def campaign_budget_reallocation(
+    spark: SparkSession,
+    data_dir: str,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+    pace_days: int = 14,
+    stretch: float = 1.25,
+) -> DataFrame:
+    """How to move budget between the campaigns of an advertiser before the quarter
+    of ``cfg.as_of`` ends.
+
+    A campaign can still spend ``stretch`` times its daily spend of the last
+    ``pace_days`` days on each day that is left. What it has left beyond that is
+    spare; what it has too little is wanted. As much moves as both sides of an
+    advertiser allow: from the campaigns with the most to spare, to those that spend
+    fastest. So the changes of an advertiser add up to 0, and no campaign gets more
+    than it can spend or gives what it needs. Campaigns without a budget line in
+    the quarter or missing from the campaign table take no part; lines
+    without an amount count as 0."""
+    t = SourceTables(spark, data_dir)
+    first, today = dates.quarter_start(cfg.as_of), cfg.as_of
+    last = dates.month_end(dt.date(first.year, first.month + 2, 1))
+    recent = today - dt.timedelta(days=pace_days - 1)
+    in_quarter = (F.col("year") == first.year) & F.col("month").between(first.month, last.month)
+    budgets = t.campaign_budgets.where(in_quarter).groupBy("campaign_id").agg(money_sum("partner_cost_usd").alias("budget_usd"))
+    read = t.hourly.where(dates.local_days_predicate("report_hour_utc", min(first, recent), today, cfg.local_zone))
+    on_or_after = lambda day: F.when(F.col("local_date") >= dates.date_lit(day), F.col("partner_cost_usd"))
+    spend = (
+        with_local_date(read, cfg)
+        .groupBy("campaign_id")
+        .agg(F.sum(on_or_after(first)).alias("spent"), F.sum(on_or_after(recent)).alias("recent"))
+    )
+    days_ahead = F.lit(Decimal(str(stretch)) * (last - today).days)
+    none = F.lit(0).cast("decimal(24,6)")
+    money = lambda column: F.coalesce(column, none).cast("decimal(24,6)")
+    campaigns = (
+        t.campaigns.select("advertiser_id", "campaign_id", "campaign_name")
+        .join(budgets, "campaign_id")
+        .join(spend, "campaign_id", "left")
+        .withColumn("spent_usd", money(F.col("spent")))
+        .withColumn("left_usd", money(F.greatest(F.col("budget_usd") - F.col("spent_usd"), none)))
+        .withColumn("can_spend_usd", money(F.greatest(F.col("recent") * days_ahead / pace_days, none)))
+        .withColumn("spare", money(F.greatest(F.col("left_usd") - F.col("can_spend_usd"), none)))
+        .withColumn("wanted", money(F.greatest(F.col("can_spend_usd") - F.col("left_usd"), none)))
+    )
+    # One row per campaign by now, so an advertiser's rows are few.
+    advertiser = Window.partitionBy("advertiser_id")
+    moved = F.least(F.sum("spare").over(advertiser), F.sum("wanted").over(advertiser))
+
+    def share(column: str, *order: Column) -> Column:
+        """What of the moved amount falls to each campaign, in the given order."""
+        up_to = F.sum(column).over(advertiser.orderBy(*order, "campaign_id").rowsBetween(Window.unboundedPreceding, 0))
+        return F.least(F.greatest(F.col("moved") - (up_to - F.col(column)), none), F.col(column))
+
+    change = share("wanted", F.desc("can_spend_usd")) - share("spare", F.desc("spare"))
+    return campaigns.withColumn("moved", moved).select(
+        "advertiser_id",
+        "campaign_id",
+        "campaign_name",
+        "budget_usd",
+        "spent_usd",
+        "can_spend_usd",
+        change.cast("decimal(24,6)").alias("change_usd"),
+        (F.col("budget_usd") + change).cast("decimal(24,6)").alias("new_budget_usd"),
+    )
+
+
 def advertiser_billing_statements(
     spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -6,8 +6,8 @@ WITH actual AS (
         CAST(COALESCE(SUM(partner_cost_local), 0) AS DECIMAL(24,6)) AS jpy
     FROM scoped GROUP BY 1, 2 ORDER BY 1 DESC, 2 DESC LIMIT 13
 ), budget AS (
-    SELECT year, month, CAST(SUM(partner_cost_usd) AS DECIMAL(24,6)) AS usd,
-        CAST(SUM(partner_cost_local) AS DECIMAL(24,6)) AS jpy
+    SELECT year, month, CAST(COALESCE(SUM(partner_cost_usd), 0) AS DECIMAL(24,6)) AS usd,
+        CAST(COALESCE(SUM(partner_cost_local), 0) AS DECIMAL(24,6)) AS jpy
     FROM budget_lines GROUP BY year, month
 ), long AS (
     SELECT a.year, a.month, 'USD' AS currency, a.usd AS actual, b.usd AS budget

@@ -17,6 +17,7 @@ from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG, ReportConfig
 from spendscope.functions import dates, labels
 from spendscope.operators.dimensions import prepare_lookups
+from spendscope.operators.fact import market_type_column
 from spendscope.plans.common import scoped_rows, with_local_date
 from spendscope.plans.fact import build_daily_fact, classify_media, daily_fact_for_range
 from spendscope.sources.tables import SourceTables
@@ -107,8 +108,8 @@ def monthly_trend_frame(actual: DataFrame, budget_lines: DataFrame, months: int)
     # Top-k by month: only ``months`` rows survive the sort.
     latest = actual.orderBy(F.col("year").desc(), F.col("month").desc()).limit(months)
     budget = budget_lines.groupBy("year", "month").agg(
-        F.sum("partner_cost_usd").cast(schemas.MONEY).alias("budget_usd"),
-        F.sum("partner_cost_local").cast(schemas.MONEY).alias("budget_local"),
+        money_sum("partner_cost_usd").alias("budget_usd"),
+        money_sum("partner_cost_local").alias("budget_local"),
     )
     joined = latest.join(budget, ["year", "month"], "left")
     cells = []
@@ -116,7 +117,7 @@ def monthly_trend_frame(actual: DataFrame, budget_lines: DataFrame, months: int)
         ("USD", "partner_cost_usd", "budget_usd"),
         ("JPY", "partner_cost_local", "budget_local"),
     ):
-        # A month with lines but only NULL amounts still has a budget line; its sum is NULL.
+        # Lines without an amount count as 0; only a month without any line has no budget.
         b = F.col(budget_col)
         cells.append(
             F.struct(
@@ -255,7 +256,7 @@ def market_type_rollup(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
     derived from the marketplace name and deal id; ``cfg.market_type`` overrides
     the default rule."""
     t = SourceTables(spark, data_dir)
-    rule = cfg.market_type or market_type_by_deal
+    typing = cfg if cfg.market_type else cfg.with_(market_type=market_type_by_deal)
     # The default rule asks only whether there is a deal; a rule of the caller's may read its id.
     deal = F.col("deal_id") if cfg.market_type else F.when(F.col("deal_id").isNotNull(), F.lit("deal"))
     by_id = (
@@ -269,9 +270,7 @@ def market_type_rollup(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
         )
     )
     names = prepare_lookups(t, cfg).marketplace_names
-    typed = by_id.join(names, "marketplace_id", "left").withColumn(
-        "market_type", rule(F.col("marketplace_name"), F.col("deal")).cast("string")
-    )
+    typed = by_id.join(names, "marketplace_id", "left").withColumn("market_type", market_type_column(typing, "deal"))
     daily = typed.groupBy("local_date", "market_type").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         money_sum("usd").alias("partner_cost_usd"),
