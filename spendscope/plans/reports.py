@@ -548,9 +548,10 @@ def quarterly_partner_summary(spark: SparkSession, data_dir: str, cfg: ReportCon
         )
         .withColumn("qidx", F.col("year") * 4 + F.col("quarter") - 1)
     )
-    prev = q.select("partner_id", (F.col("qidx") + 1).alias("qidx"), F.col("partner_cost_usd").alias("prev_quarter_usd"))
+    # A partner has one row per quarter by now; the frame holds the quarter before, if it delivered.
+    before = Window.partitionBy("partner_id").orderBy("qidx").rangeBetween(-1, -1)
     names = prepare_lookups(t, cfg).partner_names
-    joined = q.join(prev, ["partner_id", "qidx"], "left").join(names, "partner_id", "left")
+    joined = q.withColumn("prev_quarter_usd", F.first("partner_cost_usd").over(before)).join(names, "partner_id", "left")
     return joined.select(
         "partner_id",
         "year",
@@ -574,10 +575,9 @@ def monthly_yoy_by_partner(spark: SparkSession, data_dir: str, cfg: ReportConfig
         .groupBy("partner_id", F.year("local_date").alias("year"), F.month("local_date").alias("month"))
         .agg(money_sum("partner_cost_usd").alias("partner_cost_usd"))
     )
-    prior = m.select(
-        "partner_id", (F.col("year") + 1).alias("year"), "month", F.col("partner_cost_usd").alias("prior_year_usd")
-    )
-    return m.join(prior, ["partner_id", "year", "month"], "left").select(
+    # A partner has one row per month by now; the frame holds the month a year earlier, if it delivered.
+    year_before = Window.partitionBy("partner_id").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
+    return m.withColumn("prior_year_usd", F.first("partner_cost_usd").over(year_before)).select(
         "partner_id",
         "year",
         "month",

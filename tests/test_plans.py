@@ -50,3 +50,8 @@ def test_reports_stay_in_the_jvm(spark, data_dir):
     for job in (reports.monthly_trend, reports.partner_daily_spend, kpis.kpi_scorecard):
         text = formatted(job(spark, data_dir))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_growth_reports_scan_hourly_once(spark, data_dir):
+    for job in (reports.quarterly_partner_summary, reports.monthly_yoy_by_partner):
+        assert formatted(job(spark, data_dir)).count("delivery_hourly.parquet") == 1
