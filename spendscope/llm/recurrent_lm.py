@@ -43,27 +43,26 @@ COUNT_FLUSH = 1 << 21
 WEIGHTS_PER_ROW = 1024
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the place ``at`` of each row, and the gradient of its
+    """Log probability of the place ``at`` of each column, and the gradient of its
     negative. Overwrites ``x``."""
-    rows = np.arange(len(x))
-    x -= x.max(axis=1, keepdims=True)
-    found = x[rows, at]
+    columns = np.arange(x.shape[1])
+    x -= x.max(axis=0)
+    found = x[at, columns]
     np.exp(x, out=x)
-    total = x.sum(axis=1)
-    x /= total[:, None]
-    x[rows, at] -= 1
+    total = x.sum(axis=0)
+    x /= total
+    x[at, columns] -= 1
     return found - np.log(total), x
 
 
 @dataclass
 class GatedModel:
     """A gated recurrent unit over word numbers 0 to ``words``; the last number
-    stands for all words outside the vocabulary and is a class of its own."""
+    stands for all words outside the vocabulary and is a class of its own.
+
+    Weights into the unit are kept apart for its three gates (update, reset, new
+    state), so that each gate's values lie together in memory."""
 
     words: int
     size: int = 24
@@ -75,8 +74,8 @@ class GatedModel:
         draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         self.classes = -(-self.words // CLASS_WORDS)
         self.weights = {
-            "input": draw(self.words + 1, 3 * self.size),
-            "state": draw(self.size, 3 * self.size),
+            "input": draw(3, self.words + 1, self.size),
+            "state": draw(3, self.size, self.size),
             "class": draw(self.size, self.classes + 1),
             "class_bias": np.zeros(self.classes + 1, np.float32),
             "word": draw(self.classes, self.size, CLASS_WORDS),
@@ -95,73 +94,91 @@ class GatedModel:
         self.weights["class_bias"][-1] = logs[-1]
         self.weights["class_bias"] -= self.weights["class_bias"].max()
 
-    def read(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    def read(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
         """States before each word of a window (time by lanes), the state after it,
         and what the backward pass needs. ``starts`` marks first words."""
-        size, inputs, recurrent = self.size, self.weights["input"], self.weights["state"]
-        before, kept = np.empty((*words.shape, size), np.float32), []
+        recurrent = self.weights["state"]
+        gates = np.take(self.weights["input"], words, axis=1)
+        before, kept = (np.empty((*words.shape, self.size), gates.dtype) for _ in range(2))
+        going_on = (~starts[..., None]).astype(gates.dtype)
         for t in range(len(words)):
-            state = state * ~starts[t][:, None]
-            before[t] = state
-            x, h = inputs[words[t]], state @ recurrent
-            gates = _sigmoid(x[:, : 2 * size] + h[:, : 2 * size])
-            new = np.tanh(x[:, 2 * size :] + gates[:, size:] * h[:, 2 * size :])
-            kept.append((gates, new, h[:, 2 * size :]))
-            state = new + gates[:, :size] * (state - new)
-        return before, state, kept
+            held = np.multiply(state, going_on[t], out=before[t])
+            of_state = np.matmul(held, recurrent)
+            both, (update, reset, new) = gates[:2, t], gates[:, t]
+            both += of_state[:2]
+            np.negative(both, out=both)
+            np.exp(both, out=both)
+            both += 1
+            np.reciprocal(both, out=both)
+            kept[t] = of_state[2]
+            new += np.multiply(reset, kept[t], out=of_state[2])
+            np.tanh(new, out=new)
+            state = held - new
+            state *= update
+            state += new
+        return before, state, (gates, kept, going_on)
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray, gradients: dict | None = None) -> np.ndarray:
         """Natural log probability of each word given its state. With ``gradients``,
         adds those of the output weights and stores the states' under ``states``."""
-        kind = np.minimum(words // CLASS_WORDS, self.classes)
-        kind = np.where(words == self.words, self.classes, kind)
-        order = np.argsort(kind, kind="stable")
-        states, kind, words = states[order], kind[order], words[order]
-        logs, back = _softmax(states @ self.weights["class"] + self.weights["class_bias"], kind)
+        kind = np.where(words == self.words, self.classes, words // CLASS_WORDS)
+        logs, back = _softmax(np.ascontiguousarray((states @ self.weights["class"] + self.weights["class_bias"]).T), kind)
         logs = logs.astype(np.float64)
         if gradients is not None:
-            gradients["class"] += states.T @ back
-            gradients["class_bias"] += back.sum(axis=0)
-            of_states = back @ self.weights["class"].T
-        cuts = np.searchsorted(kind, np.arange(self.classes + 1))
-        for c in range(self.classes):
-            own = slice(cuts[c], cuts[c + 1])
-            if cuts[c] == cuts[c + 1]:
-                continue
-            found, back = _softmax(states[own] @ self.weights["word"][c] + self.weights["word_bias"][c], words[own] - c * CLASS_WORDS)
+            gradients["class"] += states.T @ back.T
+            gradients["class_bias"] += back.sum(axis=1)
+            of_states = back.T @ self.weights["class"].T
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(self.classes + 1))
+        for c in np.flatnonzero(np.diff(cuts)).tolist():
+            own = order[cuts[c] : cuts[c + 1]]
+            read, weights = states[own], self.weights["word"][c]
+            found, back = _softmax(weights.T @ read.T + self.weights["word_bias"][c][:, None], words[own] - c * CLASS_WORDS)
             logs[own] += found
             if gradients is not None:
-                gradients["word"][c] += states[own].T @ back
-                gradients["word_bias"][c] += back.sum(axis=0)
-                of_states[own] += back @ self.weights["word"][c].T
-        back_in_place = np.argsort(order)
+                gradients["word"][c] += read.T @ back.T
+                gradients["word_bias"][c] += back.sum(axis=1)
+                of_states[own] += back.T @ weights.T
         if gradients is not None:
-            gradients["states"] = of_states[back_in_place]
-        return logs[back_in_place]
+            gradients["states"] = of_states
+        return logs
 
     def gradients(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Gradients of the mean loss over one window, the state after it, the loss."""
         found = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        before, after, kept = self.read(words, starts, state)
-        loss = -self.log_probabilities(before.reshape(-1, self.size), words.ravel(), found).mean()
+        before, after, (gates, kept, going_on) = self.read(words, starts, state)
+        flat = before.reshape(-1, self.size)
+        loss = -self.log_probabilities(flat, words.ravel(), found).mean()
         outer = found.pop("states").reshape(before.shape)
-        size, recurrent, back = self.size, self.weights["state"], np.zeros_like(state)
-        d_inputs, d_states = (np.empty((*words.shape, 3 * size), before.dtype) for _ in range(2))
+        update, reset, new = gates
+        # What a change of the state after a word does to each gate's input.
+        to_new = (1 - update) * (1 - new * new)
+        to_update = (before - new) * update * (1 - update)
+        to_reset = to_new * kept * reset * (1 - reset)
+        to_kept = to_new * reset
+        back, recurrent = np.zeros_like(before[0]), self.weights["state"].transpose(0, 2, 1)
+        d_inputs, d_kept = np.empty_like(gates), np.empty_like(before)
         for t in range(len(words) - 1, -1, -1):
-            gates, new, h_new = kept[t]
-            update, reset = gates[:, :size], gates[:, size:]
-            d_new = back * (1 - update) * (1 - new**2)
-            d_gates = np.concatenate([back * (before[t] - new), d_new * h_new], axis=1) * gates * (1 - gates)
-            d_inputs[t, :, : 2 * size] = d_states[t, :, : 2 * size] = d_gates
-            d_inputs[t, :, 2 * size :], d_states[t, :, 2 * size :] = d_new, d_new * reset
-            back = (back * update + d_states[t] @ recurrent.T + outer[t]) * ~starts[t][:, None]
-        found["state"] += before.reshape(-1, size).T @ d_states.reshape(-1, 3 * size)
-        order = np.argsort(words, axis=None, kind="stable")
+            np.multiply(back, to_update[t], out=d_inputs[0, t])
+            np.multiply(back, to_reset[t], out=d_inputs[1, t])
+            np.multiply(back, to_new[t], out=d_inputs[2, t])
+            np.multiply(back, to_kept[t], out=d_kept[t])
+            back *= update[t]
+            back += outer[t]
+            for d, weights in ((d_inputs[0, t], recurrent[0]), (d_inputs[1, t], recurrent[1]), (d_kept[t], recurrent[2])):
+                back += d @ weights
+            back *= going_on[t]
+        for gate, d in enumerate((d_inputs[0], d_inputs[1], d_kept)):
+            found["state"][gate] += flat.T @ d.reshape(flat.shape)
+        order = np.argsort(words.ravel().astype(np.uint16) if self.words < 1 << 16 else words.ravel(), kind="stable")
         read, firsts = np.unique(words.ravel()[order], return_index=True)
-        found["input"][read] = np.add.reduceat(d_inputs.reshape(-1, 3 * size)[order], firsts, axis=0)
-        return {k: v / words.size for k, v in found.items()}, after, float(loss)
+        by_word = np.concatenate(d_inputs.reshape(3, -1, self.size), axis=1)[order]
+        found["input"][:, read] = np.add.reduceat(by_word, firsts, axis=0).reshape(-1, 3, self.size).swapaxes(0, 1)
+        for gradient in found.values():
+            gradient /= words.size
+        return found, after, float(loss)
 
-    def fit(self, batches: Iterable[list[np.ndarray]], rate: float = 0.01) -> int:
+    def fit(self, batches: Iterable[list[np.ndarray]], rate: float) -> int:
         """One pass of Adam over all windows of the texts; returns the words read."""
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         step = n_words = 0
@@ -177,10 +194,16 @@ class GatedModel:
                 found, state, _ = self.gradients(words[t : t + WINDOW], starts[t : t + WINDOW], state)
                 step += 1
                 for k, g in found.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g**2 - second[k])
-                    move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
-                    self.weights[k] -= (rate * move).astype(np.float32)
+                    first[k] *= 0.9
+                    first[k] += 0.1 * g
+                    second[k] *= 0.99
+                    second[k] += 0.01 * np.square(g, out=g)
+                    move = np.sqrt(second[k], out=g)
+                    move /= np.sqrt(1 - 0.99**step)
+                    move += 1e-6
+                    np.divide(first[k], move, out=move)
+                    move *= rate / (1 - 0.9**step)
+                    self.weights[k] -= move
         return n_words
 
     def score(self, texts: list[np.ndarray], lanes: int = 512) -> np.ndarray:
@@ -260,12 +283,12 @@ class Corpus:
                 yield np.append(words, END)
 
 
-def _train(corpus: Corpus):
+def _train(corpus: Corpus, rate: float):
     """One pass over a partition: the weights after it, end to end in numbered rows."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = corpus.model
-        n_words = model.fit([corpus.look_up(words)[1] for words in corpus.texts(batch)] for batch in batches)
+        n_words = model.fit(([corpus.look_up(words)[1] for words in corpus.texts(batch)] for batch in batches), rate)
         if n_words:
             flat = np.concatenate([w.ravel() for w in model.weights.values()])
             rows = [flat[i : i + WEIGHTS_PER_ROW] for i in range(0, len(flat), WEIGHTS_PER_ROW)]
@@ -283,10 +306,11 @@ def _mean_weights(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "weights": [mean.tobytes()]})
 
 
-def fit_weights(corpus: Corpus, texts: DataFrame, passes: int = 3) -> None:
-    """Trains the corpus's model on every word of ``texts``, ``passes`` times."""
-    for _ in range(passes):
-        trained = texts.mapInArrow(_train(corpus), "part int, n_words long, weights binary")
+def fit_weights(corpus: Corpus, texts: DataFrame, rates: tuple[float, ...] = (0.03, 0.005)) -> None:
+    """Trains the corpus's model on every word of ``texts``, once at each learning
+    rate. A falling rate gets as far in two passes as an even one in three."""
+    for rate in rates:
+        trained = texts.mapInArrow(_train(corpus, rate), "part int, n_words long, weights binary")
         means = trained.groupBy("part").applyInArrow(_mean_weights, "part int, weights binary").collect()
         if not means:
             return
