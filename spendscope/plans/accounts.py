@@ -265,3 +265,42 @@ def advertiser_billing_statements(
     return statements.join(names, "advertiser_id", "left").select(
         "statement_month", "advertiser_id", "advertiser_name", *split, "adjustment_rows"
     )
+
+
+def advertiser_retention_cohorts(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Of the advertisers that started in the same local month, how many deliver in
+    each further month up to the end of the stored range, and what they spend.
+
+    Counts all partners. One scan: rows shrink to one per advertiser and month, then
+    to one per cohort, which holds a cell for each month with delivery."""
+    hourly = SourceTables(spark, data_dir).hourly
+    end = dates.utc_bound(cfg.history_end + dt.timedelta(days=1), cfg.local_zone)
+    month = F.trunc("local_date", "month")
+    monthly = (
+        with_local_date(hourly.where(F.col("report_hour_utc") < end), cfg)
+        .groupBy("advertiser_id", month.alias("month"))
+        .agg(F.sum("partner_cost_usd").alias("usd"))
+    )
+
+    def months_after(later: Column) -> Column:
+        return ((F.year(later) - F.year("cohort_month")) * 12 + F.month(later) - F.month("cohort_month")).cast("int")
+
+    first = F.min("month").over(Window.partitionBy("advertiser_id"))
+    cells = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", months_after(F.col("month")).alias("step"))
+        .agg(F.count(F.lit(1)).alias("active"), money_sum("usd").alias("usd"))
+    )
+    by_step = F.map_from_entries(F.collect_list(F.struct("step", F.struct("active", "usd")))).alias("cells")
+    steps = F.sequence(F.lit(0), months_after(dates.date_lit(cfg.history_end)))
+    rows = cells.groupBy("cohort_month").agg(by_step).select("*", F.explode(steps).alias("months_since"))
+    cell, size = F.try_element_at("cells", F.col("months_since")), F.try_element_at("cells", F.lit(0))["active"]
+    active = F.coalesce(cell["active"], F.lit(0))
+    return rows.select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_advertisers"),
+        active.cast("bigint").alias("active_advertisers"),
+        F.coalesce(cell["usd"], F.lit(0)).cast("decimal(24,6)").alias("partner_cost_usd"),
+        (active / size).alias("retention"),
+    )

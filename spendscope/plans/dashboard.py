@@ -9,14 +9,38 @@ from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG, ReportConfig
 from spendscope.functions import dates, labels
 from spendscope.operators import periods as P
-from spendscope.plans.kpis import BOTH_CURRENCIES
+from spendscope.plans.kpis import BOTH_CURRENCIES, kpi_scorecard_frame
 from spendscope.plans.reports import money_sum, monthly_trend_frame
-from spendscope.sources.store import FactStore
+from spendscope.sources.store import FactStore, Snapshot
 from spendscope.sources.tables import read_budget_csv
 
 FIGURES = ("actual", "previous", "yoy", "budget", "achievement")
 
 
+def _period_kpis(fact: DataFrame, budget: DataFrame, cfg: ReportConfig) -> DataFrame:
+    periods = P.reporting_periods(cfg.as_of)
+    lo, hi = P.covering_range(periods)
+    in_range = fact.where(F.col("local_date").between(dates.date_lit(lo), dates.date_lit(hi)))
+    return P.kpi_rows(P.period_spend(in_range, periods, BOTH_CURRENCIES), P.budget_in_range(budget, periods))
+
+
+def _with_freshness(panel: DataFrame, fact: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Adds the store's latest day and refresh time to every row."""
+    latest = fact.agg(F.date_format(F.max("local_date"), "yyyy-MM-dd").alias("latest")).scalar()
+    updated_at = (snapshot.state.stamp or {}).get("last_updated") or labels.EM_DASH
+    return panel.select("*", latest.alias("latest_data_date"), F.lit(updated_at).alias("updated_at"))
+
+
+def scorecard_from_store(store: FactStore, budget: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The display-ready scorecard per period from the stored fact, with the store's
+    latest day and refresh time. Fails on an empty store. Budget lines without an
+    amount count as 0."""
+    snapshot = store.snapshot()
+    fact = snapshot.reporting_table()
+    budget = budget.na.fill(0, ["partner_cost_usd", "partner_cost_local"])
+    return _with_freshness(kpi_scorecard_frame(_period_kpis(fact, budget, cfg)), fact, snapshot)
+
+
 def dashboard_from_store(
     store: FactStore, budget_csv: str, cfg: ReportConfig = DEFAULT_CONFIG, months: int = 13
 ) -> DataFrame:
@@ -27,10 +51,7 @@ def dashboard_from_store(
     snapshot = store.snapshot()
     fact = snapshot.reporting_table()
     budget = read_budget_csv(store.spark, budget_csv).na.fill(0, ["partner_cost_usd", "partner_cost_local"])
-    periods = P.reporting_periods(cfg.as_of)
-    lo, hi = P.covering_range(periods)
-    in_range = fact.where(F.col("local_date").between(dates.date_lit(lo), dates.date_lit(hi)))
-    kpis = P.kpi_rows(P.period_spend(in_range, periods, BOTH_CURRENCIES), P.budget_in_range(budget, periods))
+    kpis = _period_kpis(fact, budget, cfg)
     no_money, no_ratio = F.lit(None).cast(schemas.MONEY), F.lit(None).cast("double")
 
     def cell(currency: str, *values: Column) -> Column:
@@ -52,8 +73,4 @@ def dashboard_from_store(
         "budget",
         "achievement",
     )
-    latest = fact.agg(F.date_format(F.max("local_date"), "yyyy-MM-dd").alias("latest")).scalar()
-    updated_at = (snapshot.state.stamp or {}).get("last_updated") or labels.EM_DASH
-    return period_panel.unionByName(month_panel).select(
-        "*", latest.alias("latest_data_date"), F.lit(updated_at).alias("updated_at")
-    )
+    return _with_freshness(period_panel.unionByName(month_panel), fact, snapshot)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG, ReportConfig
 from spendscope.functions import dates, labels
 from spendscope.operators.dimensions import prepare_lookups
+from spendscope.operators.fact import extract_hourly
 from spendscope.plans.common import run_folder, scoped_rows, with_local_date
 from spendscope.plans.reports import money_sum
 from spendscope.sources.tables import SourceTables
@@ -361,3 +362,29 @@ def scan_budget(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_
     """The monthly budget with its declared schema; a missing source gives a
     typed empty budget and a warning."""
     return SourceTables(spark, data_dir).budget
+
+
+def missing_delivery_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Unbroken stretches of UTC hours without any row of a reported partner, over the
+    stored range of local days. They point at missed loads before the fact is built.
+
+    Rows shrink to one per partner and hour before they are put in order, so a task
+    sorts no more rows than the range has hours."""
+    ts, one_hour = F.col("report_hour_utc"), F.expr("INTERVAL 1 HOUR")
+    start = dates.utc_bound(cfg.history_start, cfg.local_zone)
+    end = dates.utc_bound(cfg.history_end + dt.timedelta(days=1), cfg.local_zone)
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    kept = extract_hourly(SourceTables(spark, data_dir).hourly, cfg, cfg.history_start, cfg.history_end)
+    covered = kept.select("partner_id", hour.alias("hour")).distinct()
+    # The hours just outside the range close the stretches at its ends.
+    partners = spark.createDataFrame([(p,) for p in cfg.partners], "partner_id string")
+    edges = partners.select("partner_id", F.explode(F.array(start - one_hour, end)).alias("hour"))
+    following = F.lead("hour").over(Window.partitionBy("partner_id").orderBy("hour"))
+    steps = covered.unionByName(edges).withColumn("next", following)
+    hours = F.date_diff("next", "hour") * 24 + F.hour("next") - F.hour("hour") - 1
+    return steps.select(
+        "partner_id",
+        (F.col("hour") + one_hour).alias("first_hour"),
+        (F.col("next") - one_hour).alias("last_hour"),
+        hours.cast("bigint").alias("hours"),
+    ).where(F.col("hours") > 0)

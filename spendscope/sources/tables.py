@@ -162,6 +162,12 @@ class SourceTables:
         self.spark = spark
         self.base_dir = base_dir
 
+    def with_hourly(self, hourly: DataFrame) -> SourceTables:
+        """The same tables with other hourly rows, such as those that passed a check."""
+        other = SourceTables(self.spark, self.base_dir)
+        other.hourly = hourly
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_declared(self.spark, table_path(self.base_dir, name), schemas.SOURCE_SCHEMAS[name])
 
