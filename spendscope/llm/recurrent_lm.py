@@ -306,9 +306,9 @@ def _mean_weights(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "weights": [mean.tobytes()]})
 
 
-def fit_weights(corpus: Corpus, texts: DataFrame, rates: tuple[float, ...] = (0.03, 0.005)) -> None:
+def fit_weights(corpus: Corpus, texts: DataFrame, rates: tuple[float, ...] = (0.03, 0.01)) -> None:
     """Trains the corpus's model on every word of ``texts``, once at each learning
-    rate. A falling rate gets as far in two passes as an even one in three."""
+    rate. A falling rate gets nearly as far in two passes as an even one in three."""
     for rate in rates:
         trained = texts.mapInArrow(_train(corpus, rate), "part int, n_words long, weights binary")
         means = trained.groupBy("part").applyInArrow(_mean_weights, "part int, weights binary").collect()
