@@ -3,12 +3,14 @@
 Vectors are grouped into lists around centroids that are fitted on a bounded
 sample and kept even in size. A vector near the border of several lists is
 copied into each of them. Centroids are searched through a graph that links
-each to its nearest ones; a query reads the lists whose centroids are at most
-``1 + query_slack`` times as far as the nearest one, and more if those hold too
-few vectors.
+each to its nearest ones. How many of the nearest lists a query reads is measured
+on the table itself: a few queries are compared with every vector, and all queries
+read as many lists as those need to find nearly all of their true neighbours. A
+query reads more if those lists hold too few vectors.
 
 An inner product becomes a distance by one added dimension that gives all
-stored vectors the same length. Long lists are cut into shards, so a vector
+stored vectors the same length; queries are scaled to that length, which changes
+no order of their neighbours. Long lists are cut into shards, so a vector
 that makes up a third of the table doesn't meet in one task. Every match is
 scored on the original vectors in double precision.
 
@@ -51,6 +53,12 @@ class Centroids:
         rest = self.longest**2 - (vectors**2).sum(axis=1)
         return np.concatenate([vectors, np.sqrt(np.maximum(rest, 0))[:, None]], axis=1)
 
+    def aim(self, queries: np.ndarray) -> np.ndarray:
+        """Queries as points among the lifted vectors. Without one length for all,
+        a short query would be nearest to the same lists whatever its direction."""
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        return np.concatenate([queries * (self.longest / lengths), np.zeros((len(queries), 1))], axis=1)
+
     def nearest(self, vectors: np.ndarray, width: int, step: int = 4) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and distances of about the ``width`` nearest centroids of each
         vector, nearest first, found by following the graph from its first node."""
@@ -104,19 +112,22 @@ def fit_centroids(sample: np.ndarray, longest: float, lists: int, rounds: int =
     return Centroids(centroids, np.concatenate([nearest, ring], axis=1), longest)
 
 
-def _assign(model: Centroids, width: int, slack: float, stored: bool):
-    """Rows (list, id, vector) for each list within the slack; the nearest list
-    is marked ``first``. For queries, ``rank`` and ``near`` tell how lists follow."""
+def _assign(model: Centroids, width: int, slack: float | None = None, read: int = 0):
+    """Rows (list, id, vector) for each list of a vector, with ``rank`` from the
+    nearest one. Stored vectors go to the lists within ``slack``. Queries, for which
+    it is None, get ``width`` lists, the first ``read`` of them marked ``near``."""
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 part = batch.slice(at, 2048)
                 vectors = _matrix(part["vector"])
-                lifted = model.lift(vectors) if stored else np.concatenate([vectors, np.zeros((len(vectors), 1))], axis=1)
-                found, distance = model.nearest(lifted, width)
-                near = distance <= distance[:, :1] * (1 + slack)
-                use = near if stored else np.isfinite(distance)
+                found, distance = model.nearest(model.aim(vectors) if slack is None else model.lift(vectors), width)
+                if slack is None:
+                    use = np.isfinite(distance)
+                    near = use & (np.arange(distance.shape[1]) < read)
+                else:
+                    use = near = distance <= distance[:, :1] * (1 + slack)
                 row, rank = np.nonzero(use)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -132,6 +143,50 @@ def _assign(model: Centroids, width: int, slack: float, stored: bool):
     return assign
 
 
+def _true_neighbours(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    """``query`` (its place in ``queries``) and ``vector`` of the ``k`` best matches
+    among all ``rows``; a task hands on no more than its own best ones."""
+
+    def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, vectors = np.zeros((len(queries), 0)), np.zeros((len(queries), 0, queries.shape[1]))
+        for batch in batches:
+            found = _matrix(batch["vector"])
+            new = queries @ found.T
+            new[query_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            at = np.argsort(-new, axis=1)[:, :k]
+            scores = np.concatenate([scores, np.take_along_axis(new, at, axis=1)], axis=1)
+            vectors = np.concatenate([vectors, found[at]], axis=1)
+            at = np.argsort(-scores, axis=1)[:, :k]
+            scores, vectors = np.take_along_axis(scores, at, axis=1), np.take_along_axis(vectors, at[:, :, None], axis=1)
+        query, place = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(query.astype(np.int32)), pa.array(scores[query, place]), pa.array(list(vectors[query, place]), pa.list_(pa.float64()))],
+            names=["query", "score", "vector"],
+        )
+
+    matches = rows.select("vec_id", "vector").mapInArrow(best, "query int, score double, vector array<double>")
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "vector").toArrow()
+
+
+def lists_to_read(rows: DataFrame, model: Centroids, k: int, copies: int, slack: float, recall: float, tried: int) -> int:
+    """How many of its nearest lists a query must read to find the share ``recall`` of
+    its true neighbours, measured with about ``tried`` queries against all rows."""
+    some = rows.where("is_query").select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(tried).toArrow()
+    if not len(some):
+        return 1
+    queries = _matrix(some["vector"])
+    true = _true_neighbours(rows, some["vec_id"].to_numpy(), queries, k)
+    if not len(true):
+        return 1
+    order, _ = model.nearest(model.aim(queries), len(model.points))
+    place = np.argsort(order, axis=1)
+    found, distance = model.nearest(model.lift(_matrix(true["vector"])), copies)
+    held = distance <= distance[:, :1] * (1 + slack)
+    needed = np.where(held, place[true["query"].to_numpy()[:, None], found], len(model.points)).min(axis=1)
+    return 1 + int(np.quantile(needed, recall, method="higher"))
+
+
 def _search(k: int):
     def search(stored: pa.Table, queries: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -168,14 +223,15 @@ def nearest_neighbours(
     most_lists: int = 2048,
     copies: int = 8,
     slack: float = 0.1,
-    read_lists: int = 64,
-    query_slack: float = 0.3,
+    recall: float = 0.99,
+    tried: int = 200,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` vectors with the
     largest inner product found for each query, itself left out.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Centroids are fitted on about
-    ``sample_rows`` of them; all are indexed and all queries are answered."""
+    ``sample_rows`` of them; all are indexed and all queries are answered. ``tried``
+    queries are compared with all vectors to find how many lists reach ``recall``."""
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -198,12 +254,15 @@ def nearest_neighbours(
     model = fit_centroids(sample if len(sample) else np.ones((1, most["size"])), most["longest"], lists)
     schema = "list int, rank int, near boolean, vec_id long, vector array<double>"
     stored = written(
-        rows.select("vec_id", "vector").mapInArrow(_assign(model, copies, slack, True), schema), "posting-lists"
+        rows.select("vec_id", "vector").mapInArrow(_assign(model, copies, slack), schema), "posting-lists"
     )
     # One row per list: how many vectors have it as their nearest, and in all.
     held = stored.groupBy("list").agg(F.count(F.when(F.col("rank") == 0, 1)).alias("own"), F.count(F.lit(1)).alias("n"))
     cut = held.select("list", "own", F.ceil(F.col("n") / (20 * rows_per_list)).cast("int").alias("shards"))
-    asked = rows.where("is_query").select("vec_id", "vector").mapInArrow(_assign(model, read_lists, query_slack, False), schema)
+    read = lists_to_read(rows, model, k, copies, slack, recall, tried)
+    # Lists beyond those are there for queries whose first ones hold too few vectors.
+    assign = _assign(model, max(read, 64), read=read)
+    asked = rows.where("is_query").select("vec_id", "vector").mapInArrow(assign, schema)
     nearer = Window.partitionBy("vec_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     asked = (
         asked.join(cut, "list")

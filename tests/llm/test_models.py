@@ -116,6 +116,22 @@ def test_vector_search_recall_and_ties(spark):
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("clustered", [True, False])
+def test_vector_search_recall_on_vectors_of_very_different_lengths(spark, clustered):
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((6000, 32))
+    if clustered:
+        vectors = rng.standard_normal((60, 32))[rng.integers(0, 60, 6000)] + 0.5 * vectors
+    vectors *= np.exp(rng.standard_normal((6000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    # Short lists, so that there are many of them.
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, rows_per_list=20).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    true = {(20 * q, int(i)) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in best}
+    assert len(true & set(zip(found["query_id"], found["vec_id"]))) >= 0.95 * len(true)
+
+
 def test_recurrent_model_gradients_match_differences():
     model, rng = recurrent_lm.GatedModel(100, size=4), np.random.default_rng(0)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
