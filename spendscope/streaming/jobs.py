@@ -35,12 +35,13 @@ from spendscope.streaming.partials import PartialSums
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def hourly_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def hourly_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Hourly rows appended to ``landing_dir``, read in file order with the
-    declared schema."""
+    declared schema. Batches are measured in bytes: each has a fixed cost, and a
+    load may write any number of files."""
     return (
         spark.readStream.schema(schemas.HOURLY)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing_dir)
     )
 
