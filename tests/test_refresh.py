@@ -83,6 +83,22 @@ def day(month: int, number: int) -> dt.date:
     return dt.date(2025, month, number)
 
 
+def test_many_months_scan_the_source_once(spark, data_dir):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    hourly = hourly_rows(spark, {day(m, 5): m for m in range(1, 7)})
+    store = new_store(spark)
+    t = Source(spark, data_dir, hourly.mapInArrow(seen, hourly.schema))
+    assert len(chunked_backfill(t, store, CFG, day(1, 1), day(6, 30))) == 6
+    assert scanned.value == 6
+    assert stored(store.history()) == {day(m, 5): m for m in range(1, 7)}
+
+
 def test_a_longer_range_builds_the_days_a_part_month_left(spark, data_dir):
     t = Source(spark, data_dir, hourly_rows(spark, {day(1, 5): 1, day(1, 20): 2}))
     store = new_store(spark)
