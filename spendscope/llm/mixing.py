@@ -12,7 +12,7 @@ its target is kept whole and reported as a warning.
 Targets are tempered shares: a category that holds the share s of all words is
 to hold s ** exponent, scaled to add up to one. Sources may be many, so their
 factors stay in Spark; languages and topics are few and theirs are plain
-numbers. Topics are clusters of word profiles, fitted on a bounded sample.
+numbers. Topics are clusters of the word profiles of all documents.
 
 Defined results for odd rows: null or empty text has no words, counts as one
 word in its cell and is sampled like others; null source or language is a
@@ -46,37 +46,69 @@ def _profiles(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]
         yield block.rows, block.n_words, counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
-def fit_topics(docs: DataFrame, topics: int = 16, sample_texts: int = 2000, rounds: int = 12) -> np.ndarray:
-    """Cluster centres of word profiles, from about ``sample_texts`` texts."""
+def _profiled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces ``text`` by its number of words and its profile in half precision."""
+    for batch in batches:
+        n_words, found = np.zeros(len(batch), np.int64), np.zeros((len(batch), PROFILE), np.float16)
+        for rows, counts, profiles in _profiles(batch["text"]):
+            n_words[rows], found[rows] = counts, profiles
+        rest = [n for n in batch.schema.names if n != "text"]
+        packed = pa.array([row.tobytes() for row in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([*[batch[n] for n in rest], pa.array(n_words), packed], names=[*rest, "n_words", "profile"])
 
-    def profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, found in _profiles(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array(list(found.astype(np.float32)))], names=["profile"])
-
-    texts = docs.where("text IS NOT NULL")
-    share = min(1.0, sample_texts / max(1, texts.count()))
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    found = drawn.mapInArrow(profiles, "profile array<float>").limit(2 * sample_texts).toArrow()["profile"].to_pylist()
-    points = np.unique(np.array(found or [np.ones(PROFILE)], dtype=np.float64), axis=0)
-    centres = points[np.linspace(0, len(points) - 1, min(topics, len(points))).astype(int)]
+
+def _points(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), np.float16).reshape(-1, PROFILE).astype(np.float32)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ centres.T.astype(np.float32) - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _starts(points: np.ndarray, topics: int, rounds: int = 12) -> np.ndarray:
+    centres = points[:topics]
     for _ in range(rounds):
-        to = (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+        to = _nearest(points, centres)
         centres = np.stack([points[to == k].mean(axis=0) if (to == k).any() else centres[k] for k in range(len(centres))])
+    return centres.astype(np.float64)
+
+
+def fit_topics(profiles: DataFrame, topics: int = 16, rounds: int = 12, tolerance: float = 1e-3) -> np.ndarray:
+    """Cluster centres of the column ``profile``. Some different profiles tell where
+    they start; each round then moves them to the mean of all profiles next to them."""
+    some = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile").limit(100 * topics)
+    first = some.toArrow()["profile"]
+    centres = _starts(_points(first), topics) if len(first) else np.ones((1, PROFILE))
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place of a topic holds the number of its documents.
+        total = np.zeros((len(centres), PROFILE + 1))
+        for batch in batches:
+            points = _points(batch["profile"])
+            to = _nearest(points, centres)
+            for k in np.unique(to):
+                total[k] += np.append(points[to == k].sum(axis=0, dtype=np.float64), (to == k).sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["place", "total"])
+
+    for _ in range(rounds if len(first) else 0):
+        added = profiles.select("profile").mapInArrow(sums, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+        found = np.zeros(len(centres) * (PROFILE + 1))
+        for r in added.collect():
+            found[r["place"]] = r["total"]
+        found = found.reshape(len(centres), PROFILE + 1)
+        moved = np.where(found[:, -1:] > 0, found[:, :-1] / np.maximum(found[:, -1:], 1), centres)
+        step, centres = np.abs(moved - centres).max(), moved
+        if step <= tolerance:
+            break
     return centres
 
 
 def _topics(centres: np.ndarray):
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, topic = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int32)
-            for rows, counts, profiles in _profiles(batch["text"]):
-                n_words[rows] = counts
-                topic[rows] = (profiles @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
-            rest = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch[n] for n in rest], pa.array(n_words), pa.array(topic)], names=[*rest, "n_words", "topic"]
-            )
+            topic = _nearest(_points(batch["profile"]), centres).astype(np.int32)
+            rest = [n for n in batch.schema.names if n != "profile"]
+            yield pa.RecordBatch.from_arrays([*[batch[n] for n in rest], pa.array(topic)], names=[*rest, "topic"])
 
     return assign
 
@@ -242,8 +274,10 @@ def mixture(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = ", ".join(f"{n} {k}" for n, k in kinds.items() if n != "text") + ", n_words long, topic int"
-    found = written(rows.mapInArrow(_topics(fit_topics(docs, topics)), schema), "mixture-rows")
+    schema = ", ".join(f"{n} {k}" for n, k in kinds.items() if n != "text") + ", n_words long"
+    profiled = written(rows.mapInArrow(_profiled, f"{schema}, profile binary"), "mixture-profiles")
+    centres = fit_topics(profiled.where("n_words > 0"), topics)
+    found = written(profiled.mapInArrow(_topics(centres), f"{schema}, topic int"), "mixture-rows")
     largest = found.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not largest:
         return found.select("*", F.lit(1.0).alias("weight"), F.lit(1.0).alias("probability"), F.lit(True).alias("kept"))

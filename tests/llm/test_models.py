@@ -72,6 +72,17 @@ def test_sampling_keeps_the_wanted_share(docs):
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
+def test_topics_are_the_means_of_all_documents(spark):
+    # Invented profiles: more documents than any sample would hold, in two groups.
+    rng, n = np.random.default_rng(3), 6000
+    points = (np.arange(n)[:, None] % 3 == 0) * np.eye(1, mixing.PROFILE) + rng.uniform(0, 0.1, (n, mixing.PROFILE))
+    table = spark.createDataFrame([(p.astype(np.float16).tobytes(),) for p in points], "profile binary")
+    centres = mixing.fit_topics(table, topics=2, tolerance=1e-6)
+    to = ((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    for k in range(2):
+        assert np.allclose(centres[k], points[to == k].mean(axis=0), atol=1e-4)
+
+
 def test_sequences_hold_every_token_once(spark):
     lengths = [(i, int(n)) for i, n in enumerate(np.random.default_rng(2).integers(0, 9000, 400))] + [(1000, 100_000), (None, 5)]
     table = spark.createDataFrame(lengths, "doc_id long, n_tokens long")
