@@ -27,7 +27,7 @@ from spendscope import schemas
 from spendscope.config import DEFAULT_CONFIG, ReportConfig
 from spendscope.functions import classify, dates, labels
 from spendscope.operators.dimensions import prepare_lookups
-from spendscope.plans.common import scoped_rows, with_local_date
+from spendscope.plans.common import run_folder, scoped_rows, with_local_date
 from spendscope.plans.reports import weekday_monday_first
 from spendscope.sources.tables import SourceTables
 
@@ -170,6 +170,10 @@ def media_classifier_for_unlabelled(
     pairs = name_pairs(spark, data_dir, cfg).where(
         (F.length(F.trim("ad_group_text")) > 0) | (F.length(F.trim("campaign_text")) > 0)
     )
+    # Training, evaluation and prediction each read the pairs; delivery is scanned once.
+    folder = run_folder(spark, "name_pairs")
+    pairs.write.parquet(folder)
+    pairs = spark.read.schema(pairs.schema).parquet(folder)
     labelled = pairs.where(F.col("name_label").isNotNull())
     # Split by the pair's ids: a recomputed input can't put a pair on both sides.
     fifth = F.pmod(F.xxhash64("ad_group_id", "campaign_id", F.lit(seed)), F.lit(5))
