@@ -16,6 +16,7 @@ from spendscope.config import DEFAULT_CONFIG
 from spendscope.operators import fact as fact_ops
 from spendscope.plans.fact import fact_lookups
 from spendscope.plans.storage import backfill, chunked_backfill, refresh_recent, repair_late_days
+from spendscope.sources.monthly import MonthlyTables
 from spendscope.sources.store import EmptyExtract, FactStore
 from spendscope.sources.tables import SchemaMismatch, SourceTables, scan_budget
 
@@ -99,6 +100,16 @@ def test_many_months_scan_the_source_once(spark, data_dir):
     assert stored(store.history()) == {day(m, 5): m for m in range(1, 7)}
 
 
+def test_refreshes_from_rows_kept_by_month(spark, data_dir, tmp_path):
+    amounts = {day(1, 1): 1, day(2, 28): 2, day(3, 31): 3, day(4, 1): 4, day(4, 30): 5}
+    t = Source(spark, data_dir, hourly_rows(spark, amounts))
+    t, store = MonthlyTables(t, t.hourly, f"{tmp_path}/source"), new_store(spark)
+    for as_of in (day(3, 31), day(4, 30)):
+        refresh_recent(t, store, CFG, as_of)
+    assert stored(store.history()) == {d: n for d, n in amounts.items() if d < day(4, 1)}
+    assert stored(store.recent()) == {d: n for d, n in amounts.items() if d >= day(4, 1)}
+
+
 def test_a_longer_range_builds_the_days_a_part_month_left(spark, data_dir):
     t = Source(spark, data_dir, hourly_rows(spark, {day(1, 5): 1, day(1, 20): 2}))
     store = new_store(spark)
