@@ -89,8 +89,11 @@ class PartialSums:
     def read(self, days: set[dt.date] | None = None) -> DataFrame:
         """One row per key, or per key of the given days."""
         _, folded, current = self._state()
-        if days is None:
-            return self._added_up(self.base.read(current).unionByName(self._batches(folded)))
-        months = {month_number(d.year, d.month) for d in days}
-        rows = self.base.read({m: side for m, side in current.items() if m in months}).unionByName(self._batches(folded))
-        return self._added_up(rows.where(F.to_date(self.day).isin([dates.date_lit(d) for d in sorted(days)])))
+        new, months = self._batches(folded), current.keys()
+        if days is not None:
+            months = {month_number(d.year, d.month) for d in days}
+        rows = self.base.read({m: side for m, side in current.items() if m in months}).unionByName(new)
+        if days is not None:
+            rows = rows.where(F.to_date(self.day).isin([dates.date_lit(d) for d in sorted(days)]))
+        # The base alone holds each key once.
+        return rows if new.isEmpty() else self._added_up(rows)

@@ -34,3 +34,12 @@ def test_batches_add_up_once_and_fold_into_months(spark, tmp_path):
     assert files[-1] <= 2 * 3 + 8
     of_day = {(r["day"], r["name"]): r["n"] for r in sums.read({DAYS[0]}).collect()}
     assert of_day == {key: n for key, n in expected.items() if key[0] == DAYS[0]}
+
+
+def test_sums_in_the_base_are_not_added_up_again(spark, tmp_path, capsys):
+    sums = PartialSums(spark, str(tmp_path), ("day", "name"), "day", SCHEMA, fold_every=2)
+    for batch in range(3):
+        sums.add(spark.createDataFrame([(DAYS[0], "a", 1)], SCHEMA), batch)
+        sums.read().explain()
+        assert ("Aggregate" in capsys.readouterr().out) == (batch != 1)
+        assert sums.read().collect() == sums.read({DAYS[0]}).collect() == [(DAYS[0], "a", batch + 1)]
