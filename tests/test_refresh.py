@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor, wait
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from spendscope.config import DEFAULT_CONFIG
 from spendscope.operators import fact as fact_ops
 from spendscope.plans.fact import fact_lookups
 from spendscope.plans.storage import backfill, chunked_backfill, refresh_recent, repair_late_days
+from spendscope.sources import versions
 from spendscope.sources.monthly import MonthlyTables
 from spendscope.sources.store import EmptyExtract, FactStore
 from spendscope.sources.tables import SchemaMismatch, SourceTables, scan_budget
@@ -169,3 +172,26 @@ def test_a_repair_rebuilds_only_days_with_late_rows(spark, data_dir):
     assert [tuple(r) for r in repaired] == [(first, 1, 1, 2, Decimal(1), Decimal(6))]
     assert rows(store.history()) == rows(fact_ops.build_daily_fact(now.hourly, fact_lookups(now, CFG), CFG, first, second))
     assert repair_late_days(now, store, CFG, first, second).isEmpty()
+
+
+def test_several_tasks_can_share_a_month(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "ROW_GROUP_BYTES", 4096)
+    t = SourceTables(spark, data_dir)
+    kept = MonthlyTables(t, t.hourly, str(tmp_path))
+    groups = [pq.ParquetFile(f).num_row_groups for f in tmp_path.rglob("*.parquet")]
+    assert len(groups) >= 30 and max(groups) > 1
+    assert rows(kept.hourly) == rows(t.hourly.where("report_hour_utc IS NOT NULL"))
+
+
+def test_a_reader_waits_for_a_commit_of_its_process(spark):
+    store = new_store(spark)
+    with ThreadPoolExecutor(1) as threads:
+        reads = []
+
+        def then(state):
+            reads.append(threads.submit(store.snapshot))
+            assert not wait(reads, timeout=3).done
+            return state
+
+        store.commit(then=then)
+        assert reads[0].result().state.version == 1
