@@ -41,18 +41,20 @@ CLASS_WORDS = 64
 WINDOW = 32
 COUNT_FLUSH = 1 << 21
 WEIGHTS_PER_ROW = 1024
+STEP_BLOCK = 1 << 13  # Weights moved at once; a few such blocks fit a core's cache.
 
 
-def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the place ``at`` of each column, and the gradient of its
-    negative. Overwrites ``x``."""
+def _softmax(x: np.ndarray, at: np.ndarray, gradient: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the place ``at`` of each column, and with ``gradient`` that
+    of its negative. Overwrites ``x``."""
     columns = np.arange(x.shape[1])
     x -= x.max(axis=0)
     found = x[at, columns]
     np.exp(x, out=x)
     total = x.sum(axis=0)
-    x /= total
-    x[at, columns] -= 1
+    if gradient:
+        x /= total
+        x[at, columns] -= 1
     return found - np.log(total), x
 
 
@@ -122,7 +124,8 @@ class GatedModel:
         """Natural log probability of each word given its state. With ``gradients``,
         adds those of the output weights and stores the states' under ``states``."""
         kind = np.where(words == self.words, self.classes, words // CLASS_WORDS)
-        logs, back = _softmax(np.ascontiguousarray((states @ self.weights["class"] + self.weights["class_bias"]).T), kind)
+        of_class = np.ascontiguousarray((states @ self.weights["class"] + self.weights["class_bias"]).T)
+        logs, back = _softmax(of_class, kind, gradients is not None)
         logs = logs.astype(np.float64)
         if gradients is not None:
             gradients["class"] += states.T @ back.T
@@ -133,7 +136,8 @@ class GatedModel:
         for c in np.flatnonzero(np.diff(cuts)).tolist():
             own = order[cuts[c] : cuts[c + 1]]
             read, weights = states[own], self.weights["word"][c]
-            found, back = _softmax(weights.T @ read.T + self.weights["word_bias"][c][:, None], words[own] - c * CLASS_WORDS)
+            of_word = weights.T @ read.T + self.weights["word_bias"][c][:, None]
+            found, back = _softmax(of_word, words[own] - c * CLASS_WORDS, gradients is not None)
             logs[own] += found
             if gradients is not None:
                 gradients["word"][c] += read.T @ back.T
@@ -178,6 +182,23 @@ class GatedModel:
             gradient /= words.size
         return found, after, float(loss)
 
+    @staticmethod
+    def _step(weights: np.ndarray, gradient: np.ndarray, first: np.ndarray, second: np.ndarray, step: int, rate: float) -> None:
+        """One step of Adam, block by block. Overwrites ``gradient``."""
+        flat = [x.reshape(-1) for x in (weights, gradient, first, second)]
+        for at in range(0, weights.size, STEP_BLOCK):
+            w, g, m, v = (x[at : at + STEP_BLOCK] for x in flat)
+            m *= 0.9
+            m += 0.1 * g
+            v *= 0.99
+            v += 0.01 * np.square(g, out=g)
+            move = np.sqrt(v, out=g)
+            move /= np.sqrt(1 - 0.99**step)
+            move += 1e-6
+            np.divide(m, move, out=move)
+            move *= rate / (1 - 0.9**step)
+            w -= move
+
     def fit(self, batches: Iterable[list[np.ndarray]], rate: float) -> int:
         """One pass of Adam over all windows of the texts; returns the words read."""
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
@@ -193,17 +214,8 @@ class GatedModel:
             for t in range(0, len(words), WINDOW):
                 found, state, _ = self.gradients(words[t : t + WINDOW], starts[t : t + WINDOW], state)
                 step += 1
-                for k, g in found.items():
-                    first[k] *= 0.9
-                    first[k] += 0.1 * g
-                    second[k] *= 0.99
-                    second[k] += 0.01 * np.square(g, out=g)
-                    move = np.sqrt(second[k], out=g)
-                    move /= np.sqrt(1 - 0.99**step)
-                    move += 1e-6
-                    np.divide(first[k], move, out=move)
-                    move *= rate / (1 - 0.9**step)
-                    self.weights[k] -= move
+                for k in found:
+                    self._step(self.weights[k], found[k], first[k], second[k], step, rate)
         return n_words
 
     def score(self, texts: list[np.ndarray], lanes: int = 512) -> np.ndarray:
@@ -276,11 +288,13 @@ class Corpus:
         known = self.hashes[at] == words
         return np.where(known, self.counts[at], -1), np.where(known, self.numbers[at], self.model.words)
 
-    def texts(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """Word hashes of each text, with the end mark."""
+    def texts(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Word hashes of each text, with the end mark, and their ``look_up``. Words of
+        many short texts are looked up at once."""
         for block in W.blocks(batch["text"], lower=True):
-            for words in np.split(block.hashes(), block.first[1:-1]):
-                yield np.append(words, END)
+            words = np.insert(block.hashes(), block.first[1:], END)
+            cuts = block.first[1:-1] + np.arange(1, len(block.first) - 1)
+            yield from zip(*[np.split(x, cuts) for x in (words, *self.look_up(words))])
 
 
 def _train(corpus: Corpus, rate: float):
@@ -288,7 +302,7 @@ def _train(corpus: Corpus, rate: float):
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = corpus.model
-        n_words = model.fit(([corpus.look_up(words)[1] for words in corpus.texts(batch)] for batch in batches), rate)
+        n_words = model.fit(([number for _, _, number in corpus.texts(batch)] for batch in batches), rate)
         if n_words:
             flat = np.concatenate([w.ravel() for w in model.weights.values()])
             rows = [flat[i : i + WEIGHTS_PER_ROW] for i in range(0, len(flat), WEIGHTS_PER_ROW)]
@@ -361,8 +375,7 @@ def _score(corpus: Corpus):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers, n_tokens, known, logs, rare = [], [], [], [], []
-            for words in corpus.texts(batch):
-                counts, number = corpus.look_up(words)
+            for words, counts, number in corpus.texts(batch):
                 found = counts > 0
                 numbers.append(number)
                 n_tokens.append(len(words))

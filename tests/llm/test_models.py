@@ -225,3 +225,14 @@ def test_sampled_words_reach_the_targets_of_uneven_sources(spark):
             partly = large[found.groupby(name)["probability"].mean() < 0.999]
             assert partly.max() <= partly.min() * (1 + precision)
             assert large.max() <= partly.max() * (1 + precision)
+
+
+def test_words_of_short_texts_are_looked_up_together():
+    known = next(recurrent_lm.W.blocks(pa.array(["a"]))).hashes()
+    corpus = recurrent_lm.Corpus(known, np.array([3]), np.array([0]), 3, 1, 0.5, recurrent_lm.GatedModel(1))
+    look_up, calls = corpus.look_up, []
+    corpus.look_up = lambda words: calls.append(len(words)) or look_up(words)
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b", None, "", "A"])], names=["text"])
+    found = [(counts.tolist(), numbers.tolist()) for _, counts, numbers in corpus.texts(batch)]
+    assert found == [([3, -1, -1], [0, 1, 1]), ([-1], [1]), ([-1], [1]), ([3, -1], [0, 1])]
+    assert calls == [7]
