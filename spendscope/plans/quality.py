@@ -37,6 +37,9 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+OUTCOMES = ("missing_hour", "missing_partner", "not_whole_hour", "accepted")
+
+
 def hourly_outcome() -> Column:
     """First applicable outcome of a source row: missing_hour, missing_partner,
     not_whole_hour, otherwise accepted."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,10 +26,11 @@ from spendscope.operators import fact as fact_ops
 from spendscope.operators import periods as P
 from spendscope.operators.dimensions import Lookups
 from spendscope.plans.common import with_local_date
-from spendscope.plans.quality import hourly_outcome
+from spendscope.plans.quality import OUTCOMES, hourly_outcome
 from spendscope.plans.reports import money_sum
 from spendscope.sources.store import FactStore
 from spendscope.sources.tables import is_missing_path
+from spendscope.sources.versions import observed
 from spendscope.streaming.partials import PartialSums
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -232,20 +233,34 @@ OUTCOME_COUNT_SCHEMA = T.StructType(
 
 def quarantine_batch(batch: DataFrame, batch_id: int, out_path: str) -> None:
     """Write the batch's rejected rows with their outcome, and its outcome
-    counts, each under the batch id (a replay overwrites its own output)."""
-    checked = batch.withColumn("outcome", hourly_outcome()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    counts, each under the batch id (a replay overwrites its own output).
+    The counts are taken while the rows pass, so a batch is read once."""
+    checked, seen = batch.withColumn("outcome", hourly_outcome()), Observation()
+    figures = []
+    for name in OUTCOMES:
+        found = F.col("outcome") == name
+        figures.append(F.count_if(found).alias(f"{name}_rows"))
+        figures.append(F.sum(F.when(found, F.col("partner_cost_usd"))).cast(schemas.MONEY).alias(f"{name}_cost"))
     dyn = {"partitionOverwriteMode": "dynamic"}
     (
-        checked.where(F.col("outcome") != "accepted")
+        checked.observe(seen, *figures)
+        .where(F.col("outcome") != "accepted")
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .options(**dyn)
         .partitionBy("batch_id")
         .parquet(f"{out_path}/quarantine")
     )
-    counts = checked.groupBy("outcome", "batch_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("partner_cost_usd").cast(schemas.MONEY).alias("partner_cost_usd")
+    found = observed(seen)
+    counts = [(n, found[f"{n}_rows"], found[f"{n}_cost"], batch_id) for n in OUTCOMES if found.get(f"{n}_rows")]
+    (
+        batch.sparkSession.createDataFrame(counts, OUTCOME_COUNT_SCHEMA)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .options(**dyn)
+        .partitionBy("batch_id")
+        .parquet(f"{out_path}/counts")
     )
-    counts.write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(f"{out_path}/counts")
 
 
 def stream_quarantine(hourly: DataFrame, out_path: str, checkpoint: str) -> None:
