@@ -53,7 +53,7 @@ def _softmax(x: np.ndarray, at: np.ndarray, gradient: bool) -> tuple[np.ndarray,
     np.exp(x, out=x)
     total = x.sum(axis=0)
     if gradient:
-        x /= total
+        x *= 1 / total
         x[at, columns] -= 1
     return found - np.log(total), x
 
@@ -124,7 +124,8 @@ class GatedModel:
         """Natural log probability of each word given its state. With ``gradients``,
         adds those of the output weights and stores the states' under ``states``."""
         kind = np.where(words == self.words, self.classes, words // CLASS_WORDS)
-        of_class = np.ascontiguousarray((states @ self.weights["class"] + self.weights["class_bias"]).T)
+        of_class = self.weights["class"].T @ states.T
+        of_class += self.weights["class_bias"][:, None]
         logs, back = _softmax(of_class, kind, gradients is not None)
         logs = logs.astype(np.float64)
         if gradients is not None:
@@ -136,7 +137,8 @@ class GatedModel:
         for c in np.flatnonzero(np.diff(cuts)).tolist():
             own = order[cuts[c] : cuts[c + 1]]
             read, weights = states[own], self.weights["word"][c]
-            of_word = weights.T @ read.T + self.weights["word_bias"][c][:, None]
+            of_word = weights.T @ read.T
+            of_word += self.weights["word_bias"][c][:, None]
             found, back = _softmax(of_word, words[own] - c * CLASS_WORDS, gradients is not None)
             logs[own] += found
             if gradients is not None:
@@ -155,48 +157,49 @@ class GatedModel:
         loss = -self.log_probabilities(flat, words.ravel(), found).mean()
         outer = found.pop("states").reshape(before.shape)
         update, reset, new = gates
-        # What a change of the state after a word does to each gate's input.
-        to_new = (1 - update) * (1 - new * new)
-        to_update = (before - new) * update * (1 - update)
-        to_reset = to_new * kept * reset * (1 - reset)
-        to_kept = to_new * reset
-        back, recurrent = np.zeros_like(before[0]), self.weights["state"].transpose(0, 2, 1)
-        d_inputs, d_kept = np.empty_like(gates), np.empty_like(before)
+        # What a change of the state after a word does to the inputs of the new state, of
+        # update and reset, and to what the new state takes from the old one. The first
+        # three come from the word and the last three from the state, so both lie together.
+        d = np.empty((*before.shape[:2], 4, self.size), before.dtype)
+        to_new = np.multiply(1 - update, 1 - new * new, out=d[:, :, 0])
+        np.multiply((before - new) * update, 1 - update, out=d[:, :, 1])
+        to_kept = np.multiply(to_new, reset, out=d[:, :, 3])
+        np.multiply(to_kept * kept, 1 - reset, out=d[:, :, 2])
+        back = np.zeros_like(before[0])
+        recurrent = np.concatenate(self.weights["state"].transpose(0, 2, 1))
         for t in range(len(words) - 1, -1, -1):
-            np.multiply(back, to_update[t], out=d_inputs[0, t])
-            np.multiply(back, to_reset[t], out=d_inputs[1, t])
-            np.multiply(back, to_new[t], out=d_inputs[2, t])
-            np.multiply(back, to_kept[t], out=d_kept[t])
+            d[t] *= back[:, None]
             back *= update[t]
             back += outer[t]
-            for d, weights in ((d_inputs[0, t], recurrent[0]), (d_inputs[1, t], recurrent[1]), (d_kept[t], recurrent[2])):
-                back += d @ weights
+            back += d[t, :, 1:].reshape(-1, 3 * self.size) @ recurrent
             back *= going_on[t]
-        for gate, d in enumerate((d_inputs[0], d_inputs[1], d_kept)):
-            found["state"][gate] += flat.T @ d.reshape(flat.shape)
+        d = d.reshape(-1, 4 * self.size)
+        found["state"] += (flat.T @ d[:, self.size :]).reshape(self.size, 3, self.size).swapaxes(0, 1)
         order = np.argsort(words.ravel().astype(np.uint16) if self.words < 1 << 16 else words.ravel(), kind="stable")
         read, firsts = np.unique(words.ravel()[order], return_index=True)
-        by_word = np.concatenate(d_inputs.reshape(3, -1, self.size), axis=1)[order]
-        found["input"][:, read] = np.add.reduceat(by_word, firsts, axis=0).reshape(-1, 3, self.size).swapaxes(0, 1)
+        by_word = np.add.reduceat(d[:, : 3 * self.size][order], firsts, axis=0).reshape(-1, 3, self.size)
+        found["input"][:, read] = np.roll(by_word, -1, axis=1).swapaxes(0, 1)
         for gradient in found.values():
             gradient /= words.size
         return found, after, float(loss)
 
     @staticmethod
     def _step(weights: np.ndarray, gradient: np.ndarray, first: np.ndarray, second: np.ndarray, step: int, rate: float) -> None:
-        """One step of Adam, block by block. Overwrites ``gradient``."""
+        """One step of Adam, block by block. Overwrites ``gradient``. Both running sums
+        are kept without their factors 0.1 and 0.01, which go into two numbers here."""
         flat = [x.reshape(-1) for x in (weights, gradient, first, second)]
+        scale = 10 * np.sqrt(1 - 0.99**step)
+        least, pace = 1e-6 * float(scale), 0.1 * rate / (1 - 0.9**step) * float(scale)
         for at in range(0, weights.size, STEP_BLOCK):
             w, g, m, v = (x[at : at + STEP_BLOCK] for x in flat)
             m *= 0.9
-            m += 0.1 * g
+            m += g
             v *= 0.99
-            v += 0.01 * np.square(g, out=g)
+            v += np.square(g, out=g)
             move = np.sqrt(v, out=g)
-            move /= np.sqrt(1 - 0.99**step)
-            move += 1e-6
+            move += least
             np.divide(m, move, out=move)
-            move *= rate / (1 - 0.9**step)
+            move *= pace
             w -= move
 
     def fit(self, batches: Iterable[list[np.ndarray]], rate: float) -> int:
